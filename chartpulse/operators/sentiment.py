@@ -115,19 +115,21 @@ def _role(e: Column, role: str) -> Column:
     return F.coalesce(e["role"] == role, F.lit(False))
 
 
-def valence_from_entries(tokens: Column, entries: Column) -> Column:
+def valence_from_entries(tokens: Column, entries: Column, has_lower: Column,
+                         contrast: Column) -> Column:
     """The valence score of one text from its tokens and aligned entries.
 
+    ``has_lower`` says whether any token has a lower-case letter and
+    ``contrast`` is the 1-based position of the first "but" (0 if none);
+    both are passed in as columns so they are computed once per text, not
+    once per token.
+
     For a word at position i with weight w: start from |w| (plus the caps
     emphasis), then walk the three preceding tokens nearest first; a booster
     adds weight x decay to the magnitude, a negator scales the magnitude by
     |weight| and flips the sign.  The walk is linear in the magnitude, so it
     is written in closed form: M = a3(a2(a1 m0 + c1) + c2) + c3.
     """
-    has_lower = F.exists(tokens, lambda t: t.rlike(r"\p{Ll}"))
-    lowered = F.transform(tokens, F.lower)
-    contrast = F.array_position(lowered, CONTRAST_WORD)  # 1-based, 0 when absent
-
     def value(e, i):
         w = e["weight"]
         tok = F.get(tokens, i)
@@ -141,13 +143,12 @@ def valence_from_entries(tokens: Column, entries: Column) -> Column:
             c = F.when(_role(prev, BOOSTER), prev["weight"] * decay).otherwise(F.lit(0.0))
             m = a * m + c
             sign = sign * F.when(is_neg, F.signum(prev["weight"])).otherwise(F.lit(1.0))
-        v = sign * m
         pos = i + 1
-        v = (F.when(contrast == 0, v)
-             .when(pos < contrast, v * BEFORE_CONTRAST)
-             .when(pos > contrast, v * AFTER_CONTRAST)
-             .otherwise(v))
-        return F.when(_role(e, WORD), v).otherwise(F.lit(0.0))
+        factor = (F.when(contrast == 0, F.lit(1.0))
+                  .when(pos < contrast, F.lit(BEFORE_CONTRAST))
+                  .when(pos > contrast, F.lit(AFTER_CONTRAST))
+                  .otherwise(F.lit(1.0)))
+        return F.when(_role(e, WORD), sign * m * factor).otherwise(F.lit(0.0))
 
     s = F.aggregate(F.transform(entries, value), F.lit(0.0), lambda acc, x: acc + x)
     return F.round(s / F.sqrt(s * s + NORMALIZATION_ALPHA), 4)
@@ -157,10 +158,14 @@ def score_valence(df: DataFrame, lexicon: Lexicon, text_col: str = "processed_te
                   score_col: str = "vader_sentiment_score",
                   label_col: str | None = "vader_sentiment", inclusive: bool = False) -> DataFrame:
     """Add the valence score (and its three-way label) of ``text_col``."""
-    tokens = whitespace_tokens
-    out = _with_entries(df, text_col, lexicon, tokens, lower_tokens=False, entries_col="_val_e")
-    score = valence_from_entries(tokens(F.col(text_col)), F.col("_val_e"))
-    out = out.withColumn(score_col, score.cast("double")).drop("_val_e")
+    out = _with_entries(df, text_col, lexicon, whitespace_tokens, lower_tokens=False,
+                        entries_col="_val_e")
+    out = (out.withColumn("_val_t", whitespace_tokens(F.col(text_col)))
+           .withColumn("_val_l", F.exists("_val_t", lambda t: t.rlike(r"\p{Ll}")))
+           .withColumn("_val_c", F.array_position(F.transform("_val_t", F.lower), CONTRAST_WORD)))
+    score = valence_from_entries(F.col("_val_t"), F.col("_val_e"), F.col("_val_l"), F.col("_val_c"))
+    out = (out.withColumn(score_col, score.cast("double"))
+           .drop("_val_e", "_val_t", "_val_l", "_val_c"))
     if label_col:
         out = out.withColumn(label_col, threshold_label(F.col(score_col), inclusive=inclusive))
     return out
@@ -204,3 +209,32 @@ def score_polarity(df: DataFrame, lexicon: Lexicon, text_col: str = "processed_t
     if label_col:
         out = out.withColumn(label_col, sign_label(F.col(score_col)))
     return out
+
+
+# --- per-track summaries ------------------------------------------------------
+
+def label_shares(scored: DataFrame, label_col: str, group: str = "track") -> DataFrame:
+    """Per group: rows and the percentage labelled Positive, Negative and
+    anything else (counted as Neutral), rounded half-to-even to 2 places."""
+    from chartpulse.functions.labels import NEGATIVE, POSITIVE, percentage
+    counts = scored.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col(label_col) == POSITIVE).alias("_pos"),
+        F.count_if(F.col(label_col) == NEGATIVE).alias("_neg"))
+    n = F.col("n")
+    return counts.select(
+        group, "n", percentage(F.col("_pos"), n).alias("positive"),
+        percentage(F.col("_neg"), n).alias("negative"),
+        percentage(n - F.col("_pos") - F.col("_neg"), n).alias("neutral"))
+
+
+def label_agreement(scored: DataFrame, a: str = "vader_sentiment", b: str = "textblob_sentiment",
+                    group: str = "track") -> DataFrame:
+    """Per group: how often two labelers agree, and agree on each polarity."""
+    from chartpulse.functions.labels import NEGATIVE, POSITIVE
+    agg = scored.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col(a).eqNullSafe(F.col(b))).alias("agree"),
+        F.count_if((F.col(a) == POSITIVE) & (F.col(b) == POSITIVE)).alias("both_positive"),
+        F.count_if((F.col(a) == NEGATIVE) & (F.col(b) == NEGATIVE)).alias("both_negative"))
+    return agg.withColumn("agree_share", (F.col("agree") / F.col("n")).cast("double"))
