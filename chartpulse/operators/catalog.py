@@ -20,8 +20,11 @@ def latest_records(catalog: DataFrame, kind: str | None = None) -> DataFrame:
     merge to its own output changes nothing but ``fetches``."""
     rows = catalog if kind is None else catalog.filter(F.col("kind") == kind)
     cols = [c for c in catalog.columns if c != "fetches"]
+    # The greatest struct led by fetched_at is the latest fetch; the other
+    # fields only break ties between differing rows fetched at the same time.
+    ordered = ["fetched_at"] + [c for c in cols if c != "fetched_at"]
     agg = rows.groupBy("id").agg(
-        F.max_by(F.struct(*cols), F.col("fetched_at")).alias("_rec"),
+        F.max(F.struct(*ordered)).alias("_rec"),
         F.count(F.lit(1)).alias("fetches"))
     return agg.select(*[F.col(f"_rec.{c}").alias(c) for c in cols], "fetches")
 

@@ -142,7 +142,9 @@ def rank_stream_correlation(charts: DataFrame, max_rank: int = 50,
     stats = rows.groupBy("date").agg(
         F.covar_pop(x, y).alias("cov"), F.stddev_pop(x).alias("sx"), F.stddev_pop(y).alias("sy"))
     corr = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
-    return stats.select("date", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)).alias("corr"))
+    # Clamp rounding overshoot; least/greatest skip nulls, so keep null explicit.
+    clamped = F.when(corr.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))
+    return stats.select("date", clamped.alias("corr"))
 
 
 def correlation_histogram(corrs: DataFrame, bins: int = 50, value: str = "corr") -> DataFrame:

@@ -279,9 +279,14 @@ WITH t AS (SELECT regexp_extract(url, '[^/]*$') AS track_id, rank, region
            FROM chart_entries WHERE chart = 'top200'),
 a AS (SELECT track_id, count(*) AS entries, min(rank) AS best_rank,
              count(DISTINCT region) AS regions FROM t GROUP BY track_id),
-c AS (SELECT id, arg_max(name, fetched_at) AS catalog_name,
-             arg_max(popularity, fetched_at) AS catalog_popularity
-      FROM catalog_entries WHERE kind = 'track' GROUP BY id)
+c AS (SELECT id, name AS catalog_name, popularity AS catalog_popularity FROM (
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, count(*) OVER (PARTITION BY id) AS fetches,
+         row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, kind DESC NULLS LAST,
+                            name DESC NULLS LAST, popularity DESC NULLS LAST,
+                            followers DESC NULLS LAST, release_date DESC NULLS LAST) AS rn
+  FROM catalog_entries
+  WHERE kind = 'track') WHERE rn = 1))
 SELECT a.*, c.catalog_name, c.catalog_popularity FROM a LEFT JOIN c ON a.track_id = c.id
 """
 

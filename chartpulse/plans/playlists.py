@@ -15,6 +15,16 @@ from chartpulse.operators import playlists as pl
 from chartpulse.session import work_dir
 from chartpulse.sources import files, tables
 
+# The latest fetch of every catalog id (whole row), with its number of fetches.
+LATEST_CATALOG_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, count(*) OVER (PARTITION BY id) AS fetches,
+         row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, kind DESC NULLS LAST,
+                            name DESC NULLS LAST, popularity DESC NULLS LAST,
+                            followers DESC NULLS LAST, release_date DESC NULLS LAST) AS rn
+  FROM catalog_entries) WHERE rn = 1
+"""
+
 EXPORT_COLUMNS = ("snapshot_id", "position", "added_at", "added_by", "is_local",
                   "primary_color", "track")
 
@@ -40,10 +50,8 @@ def catalog_search(spark: SparkSession, base_dir: str, kind: str = "artist",
     return cat_ops.search_catalog(tables.catalog_entries(spark, base_dir), list(terms), op, other, kind)
 
 
-CATALOG_SEARCH_SQL = """
-WITH cur AS (SELECT id, arg_max(kind, fetched_at) AS kind, arg_max(name, fetched_at) AS name,
-                    arg_max(genres, fetched_at) AS genres
-             FROM catalog_entries GROUP BY id)
+CATALOG_SEARCH_SQL = f"""
+WITH cur AS ({LATEST_CATALOG_SQL})
 SELECT id, kind, name FROM cur
 WHERE kind = 'artist' AND coalesce(contains(lower(name), 'ra'), false)
   AND NOT coalesce(list_contains(list_transform(genres, lambda g: lower(g)), 'pop'), false)
@@ -60,12 +68,9 @@ def catalog_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat_ops.latest_records(tables.catalog_entries(spark, base_dir))
 
 
-CATALOG_LATEST_SQL = """
-SELECT id, arg_max(kind, fetched_at) AS kind, arg_max(name, fetched_at) AS name,
-       arg_max(popularity, fetched_at) AS popularity, arg_max(followers, fetched_at) AS followers,
-       arg_max(release_date, fetched_at) AS release_date, arg_max(genres, fetched_at) AS genres,
-       max(fetched_at) AS fetched_at, count(*) AS fetches
-FROM catalog_entries GROUP BY id
+CATALOG_LATEST_SQL = f"""
+SELECT id, kind, name, popularity, followers, release_date, genres, fetched_at, fetches
+FROM ({LATEST_CATALOG_SQL})
 """
 
 
