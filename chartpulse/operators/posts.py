@@ -17,8 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartpulse.functions.words import words
+from chartpulse.session import spread
 
 STORED_COLUMNS = ("_id", "track", "artist", "tweet")
+# Track-side tables (one row per track or track word) are broadcast to the
+# post side when there are at most this many tracks; beyond it the joins
+# shuffle both sides instead.
+MAX_BROADCAST_TRACKS = 1_000_000
 
 
 def filter_track(posts: DataFrame, track: str) -> DataFrame:
@@ -73,27 +78,38 @@ def match_posts(tracks: DataFrame, corpus: DataFrame) -> DataFrame:
             .withColumn("_aw", words(F.col("artist")))
             .filter((F.size("_tw") > 0) & (F.size("_aw") > 0))
             .select("track", "artist", F.array_union("_tw", "_aw").alias("need")))
-    # Dedup is a shuffle on post_id; the verification join below reuses it.
-    posts = (corpus.select("post_id", "created_at", "author", "text")
-             .dropDuplicates(["post_id"])
-             .withColumn("post_words", words(F.col("text"))))
-    post_words = posts.select("post_id", F.explode("post_words").alias("word"))
+    posts = spread(corpus.select("post_id", "created_at", "author", "text"))
+    # One row per (post, distinct word); narrow, straight from the scan.
+    post_words = posts.select("post_id", F.explode(words(F.col("text"))).alias("word"))
+
+    # The track side is small next to the posts; broadcast it once its size
+    # is known to be bounded, so the post side is never shuffled for it.
+    small = need.count() <= MAX_BROADCAST_TRACKS
+
+    def track_side(df):
+        return F.broadcast(df) if small else df
 
     track_words = need.select("track", "artist", F.explode("need").alias("word"))
-    # How many posts contain each word that some track needs.
-    word_freq = (post_words.join(track_words.select("word").distinct(), "word", "left_semi")
+    # How many posts contain each word that some track needs (partial
+    # aggregation keeps the shuffle to one row per word and task).
+    word_freq = (post_words.join(track_side(track_words.select("word").distinct()), "word", "left_semi")
                  .groupBy("word").agg(F.count(F.lit(1)).alias("freq")))
     anchors = (track_words.join(word_freq, "word", "left")
                .groupBy("track", "artist")
                .agg(F.min_by("word", F.struct(F.coalesce("freq", F.lit(0)), "word")).alias("anchor"))
                .join(need, ["track", "artist"]))
-    candidates = post_words.join(anchors, post_words["word"] == anchors["anchor"]).select(
-        "post_id", "track", "artist", "need")
-    matched = (candidates.join(posts, "post_id")
-               .filter(F.size(F.array_except("need", "post_words")) == 0))
+    anchors = track_side(anchors)
+    candidates = (post_words.join(anchors, post_words["word"] == anchors["anchor"])
+                  .select("post_id", "track", "artist", "need"))
+    # Check the remaining words against the post itself.  Re-delivered copies
+    # of a post are identical rows, so a distinct over the (small) matches
+    # counts each post once without deduplicating the whole corpus.
+    with_words = posts.withColumn("_pw", words(F.col("text")))
+    matched = (candidates.join(with_words, "post_id")
+               .filter(F.size(F.array_except("need", "_pw")) == 0))
     return matched.select("track", "artist", "post_id",
                           search_phrase(F.col("track"), F.col("artist")).alias("search"),
-                          "created_at", "author", "text")
+                          "created_at", "author", "text").distinct()
 
 
 def utc_date(ts) -> F.Column:

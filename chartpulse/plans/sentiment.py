@@ -13,6 +13,7 @@ from chartpulse.functions.labels import NEGATIVE, POSITIVE
 from chartpulse.functions.text import clean_text
 from chartpulse.operators import charts as chart_ops
 from chartpulse.operators import sentiment as sent
+from chartpulse.session import spread
 from chartpulse.sources import tables
 
 
@@ -25,7 +26,7 @@ def lexicons(spark: SparkSession, base_dir: str) -> tuple[sent.Lexicon, sent.Lex
 def lexicon_scored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored posts with text, cleaned text and both lexicon scores and labels."""
     valence, polarity = lexicons(spark, base_dir)
-    posts = (tables.stored_posts(spark, base_dir).filter(F.col("tweet").isNotNull())
+    posts = (spread(tables.stored_posts(spark, base_dir).filter(F.col("tweet").isNotNull()))
              .withColumn("processed_text", clean_text(F.col("tweet"))))
     return sent.score_polarity(sent.score_valence(posts, valence), polarity)
 
@@ -33,7 +34,7 @@ def lexicon_scored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 def valence_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule-based valence score and strict three-way label per stored post."""
     valence, _ = lexicons(spark, base_dir)
-    posts = (tables.stored_posts(spark, base_dir).filter(F.col("tweet").isNotNull())
+    posts = (spread(tables.stored_posts(spark, base_dir).filter(F.col("tweet").isNotNull()))
              .select("_id", clean_text(F.col("tweet")).alias("processed_text")))
     return sent.score_valence(posts, valence)
 
@@ -41,7 +42,7 @@ def valence_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def polarity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean word polarity and sign label per stored post."""
     _, polarity = lexicons(spark, base_dir)
-    posts = (tables.stored_posts(spark, base_dir).filter(F.col("tweet").isNotNull())
+    posts = (spread(tables.stored_posts(spark, base_dir).filter(F.col("tweet").isNotNull()))
              .select("_id", clean_text(F.col("tweet")).alias("processed_text")))
     return sent.score_polarity(posts, polarity)
 

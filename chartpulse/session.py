@@ -70,3 +70,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def spread(df):
+    """Spread rows over all cores before CPU-heavy per-row work.
+
+    A scan yields one task per file split; when that is fewer than the
+    cores available (small or few files), a round-robin repartition lets
+    regex and scoring work use every core.  With enough splits (the normal
+    case on a cluster) the frame is returned unchanged, adding no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
