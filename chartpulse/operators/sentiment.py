@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartpulse.functions.labels import sign_label, threshold_label
@@ -61,24 +61,44 @@ class Lexicon:
     inline: Column | None       # map<string, struct<role, weight>> or None
 
 
-def load_lexicon(lexicon: DataFrame, name: str, max_inline_terms: int = MAX_INLINE_TERMS) -> Lexicon:
-    """Select one lexicon and decide how it will be looked up.
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _inline_map(rows) -> Column:
+    """A literal map term -> struct(role, weight), written as one SQL
+    expression so that building it costs one call however long the lexicon."""
+    if not rows:
+        return F.create_map().cast(f"map<string,{_ENTRY_TYPE}>")
+    keys = ", ".join(_sql_string(r["term"]) for r in rows)
+    vals = ", ".join(f"named_struct('role', {_sql_string(r['role'])}, 'weight', CAST({float(r['weight'])!r} AS DOUBLE))"
+                     for r in rows)
+    return F.expr(f"map_from_arrays(array({keys}), array({vals}))")
+
+
+def load_lexicons(lexicon: DataFrame, names, max_inline_terms: int = MAX_INLINE_TERMS) -> dict:
+    """Load several named lexicons with one bounded read.
+
+    At most ``max_inline_terms + 1`` rows per lexicon reach the driver; a
+    lexicon larger than that stays a table and scoring joins against it."""
+    entries = lexicon.select("lexicon", F.lower("term").alias("term"), "role", "weight")
+    w = Window.partitionBy("lexicon").orderBy("term")
+    head = (entries.filter(F.col("lexicon").isin(*names))
+            .withColumn("_n", F.row_number().over(w))
+            .filter(F.col("_n") <= max_inline_terms + 1).collect()) if max_inline_terms > 0 else []
+    out = {}
+    for name in names:
+        rows = [r for r in head if r["lexicon"] == name]
+        table = entries.filter(F.col("lexicon") == name).drop("lexicon")
+        small = max_inline_terms > 0 and len(rows) <= max_inline_terms
+        out[name] = Lexicon(name, table, _inline_map(rows) if small else None)
+    return out
 
-    Only a bounded number of rows (``max_inline_terms + 1``) is ever brought
-    to the driver: if the lexicon is larger, it is left as a table and
-    scoring joins against it.
-    """
-    entries = (lexicon.filter(F.col("lexicon") == name)
-               .select(F.lower("term").alias("term"), "role", "weight"))
-    head = entries.limit(max_inline_terms + 1).collect() if max_inline_terms > 0 else [None]
-    if len(head) > max_inline_terms:
-        return Lexicon(name, entries, None)
-    if not head:
-        return Lexicon(name, entries, F.create_map().cast(f"map<string,{_ENTRY_TYPE}>"))
-    keys = F.array(*[F.lit(r["term"]) for r in head])
-    vals = F.array(*[F.struct(F.lit(r["role"]).alias("role"),
-                              F.lit(float(r["weight"])).alias("weight")) for r in head])
-    return Lexicon(name, entries, F.map_from_arrays(keys, vals))
+
+def load_lexicon(lexicon: DataFrame, name: str, max_inline_terms: int = MAX_INLINE_TERMS) -> Lexicon:
+    """Select one lexicon and decide how it will be looked up (see
+    ``load_lexicons``)."""
+    return load_lexicons(lexicon, [name], max_inline_terms)[name]
 
 
 # --- aligned lexicon entries ----------------------------------------------
@@ -238,3 +258,34 @@ def label_agreement(scored: DataFrame, a: str = "vader_sentiment", b: str = "tex
         F.count_if((F.col(a) == POSITIVE) & (F.col(b) == POSITIVE)).alias("both_positive"),
         F.count_if((F.col(a) == NEGATIVE) & (F.col(b) == NEGATIVE)).alias("both_negative"))
     return agg.withColumn("agree_share", (F.col("agree") / F.col("n")).cast("double"))
+
+
+def aspect_terms(scored: DataFrame, exclude: DataFrame, k: int = 10, label_col: str = "vader_sentiment",
+                 text_col: str = "processed_text") -> DataFrame:
+    """The aspects of each track that posts like and dislike most.
+
+    A term (lower-cased run of two or more word characters) counts once per
+    post.  Per (track, term): ``positive_posts`` and ``negative_posts`` are
+    the posts with that label containing it and ``net`` their difference.
+    Terms in ``exclude`` (a ``term`` column: sentiment words, stop words),
+    and the words of the track's own title and artist, are not aspects.
+    ``liked`` keeps the ``k`` terms with the largest positive ``net``,
+    ``disliked`` the ``k`` with the most negative, ties by term.
+    """
+    from chartpulse.functions.words import words
+    from chartpulse.operators.classifier import terms
+    own = F.array_union(words(F.col("track")), words(F.col("artist")))
+    per_post = scored.select(
+        "track", F.col(label_col).alias("_label"),
+        F.explode(F.array_except(F.array_distinct(terms(F.col(text_col))), own)).alias("term"))
+    per_post = per_post.join(F.broadcast(exclude.select("term").distinct()), "term", "left_anti")
+    counts = per_post.groupBy("track", "term").agg(
+        F.count_if(F.col("_label") == "Positive").alias("positive_posts"),
+        F.count_if(F.col("_label") == "Negative").alias("negative_posts"))
+    counts = counts.withColumn("net", F.col("positive_posts") - F.col("negative_posts"))
+    sides = counts.filter(F.col("net") != 0).withColumn(
+        "aspect", F.when(F.col("net") > 0, "liked").otherwise("disliked"))
+    from pyspark.sql import Window
+    w = Window.partitionBy("track", "aspect").orderBy(F.abs("net").desc(), F.col("term"))
+    return (sides.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= k)
+            .select("track", "aspect", "pos", "term", "positive_posts", "negative_posts", "net"))

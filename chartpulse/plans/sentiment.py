@@ -14,13 +14,24 @@ from chartpulse.functions.text import clean_text
 from chartpulse.operators import charts as chart_ops
 from chartpulse.operators import sentiment as sent
 from chartpulse.session import spread
-from chartpulse.sources import tables
+from chartpulse.sources import files, tables
+
+
+_LEXICON_CACHE: dict = {}
 
 
 def lexicons(spark: SparkSession, base_dir: str) -> tuple[sent.Lexicon, sent.Lexicon]:
-    """The valence and polarity lexicons of a folder."""
-    lex = tables.sentiment_lexicon(spark, base_dir)
-    return sent.load_lexicon(lex, sent.VALENCE), sent.load_lexicon(lex, sent.POLARITY)
+    """The valence and polarity lexicons of a folder.
+
+    Loaded once per session and kept while the lexicon table is unchanged."""
+    path = tables.table_path(base_dir, "sentiment_lexicon")
+    key = (id(spark), path, files.signature(spark, path))
+    if key not in _LEXICON_CACHE:
+        loaded = sent.load_lexicons(tables.sentiment_lexicon(spark, base_dir),
+                                    [sent.VALENCE, sent.POLARITY])
+        _LEXICON_CACHE.clear()
+        _LEXICON_CACHE[key] = (loaded[sent.VALENCE], loaded[sent.POLARITY])
+    return _LEXICON_CACHE[key]
 
 
 def lexicon_scored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,3 +83,16 @@ def chart_sentiment_join(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("_pos") / F.col("posts")).cast("double").alias("positive_share"),
         (F.col("_neg") / F.col("posts")).cast("double").alias("negative_share"),
         "best_rank", F.coalesce("chart_dates", F.lit(0)).alias("chart_dates"))
+
+
+def track_aspect_terms(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Per collected title, the terms its posts like and dislike most.
+
+    Sentiment words of both lexicons and common English stop words are not
+    aspects, nor are the words of the title and artist themselves."""
+    from pyspark.ml.feature import StopWordsRemover
+    scored = lexicon_scored_posts(spark, base_dir)
+    stop = spark.createDataFrame([(w,) for w in StopWordsRemover.loadDefaultStopWords("english")],
+                                 "term string")
+    lexicon_terms = tables.sentiment_lexicon(spark, base_dir).select(F.lower("term").alias("term"))
+    return sent.aspect_terms(scored, lexicon_terms.unionByName(stop), k)

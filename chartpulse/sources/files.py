@@ -31,6 +31,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+def signature(spark: SparkSession, path: str) -> str:
+    """Identify the current content of ``path`` by size, file count and
+    modification time (one metadata call, no data read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    stamp = fs.getFileStatus(hpath).getModificationTime()
+    return f"{summary.getLength()}-{summary.getFileCount()}-{stamp}"
+
+
 # --- raw landings ----------------------------------------------------------
 
 RAW_CHART_CSV = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.CHART_ENTRIES])
