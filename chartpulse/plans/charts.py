@@ -296,6 +296,18 @@ def credited_artist_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.credited_artist_entries(tables.charts(spark, base_dir))
 
 
+CREDITED_ARTIST_ENTRIES_SQL = """
+WITH r AS (SELECT list_distinct(list_filter(list_transform(string_split(artist, ', '),
+                                                          lambda p: trim(p)),
+                                           lambda p: p <> '')) AS names, rank
+           FROM chart_entries WHERE chart = 'top200' AND artist IS NOT NULL),
+e AS (SELECT unnest(names) AS artist, len(names) = 1 AS sole, rank FROM r)
+SELECT artist, count(*) AS entries, count(*) FILTER (WHERE sole) AS sole,
+       count(*) FILTER (WHERE rank = 1) AS number_ones
+FROM e GROUP BY artist
+"""
+
+
 def chart_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the raw chart rows and write the typed chart table.
 

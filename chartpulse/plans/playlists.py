@@ -25,6 +25,15 @@ SELECT * EXCLUDE (rn) FROM (
   FROM catalog_entries) WHERE rn = 1
 """
 
+# One row per item of every distinct snapshot, with its 0-based position.
+PLAYLIST_ITEMS_SQL = """
+WITH s AS (SELECT DISTINCT ON (snapshot_id) * FROM playlist_snapshots),
+i AS (SELECT snapshot_id, playlist_id, fetched_at, tracks.items AS items,
+             unnest(range(len(tracks.items))) AS position FROM s)
+SELECT snapshot_id, playlist_id, fetched_at, CAST(position AS INTEGER) AS position,
+       items[position + 1] AS item FROM i
+"""
+
 EXPORT_COLUMNS = ("snapshot_id", "position", "added_at", "added_by", "is_local",
                   "primary_color", "track")
 
@@ -38,12 +47,28 @@ def primary_artists(spark: SparkSession, base_dir: str) -> DataFrame:
     return pl.primary_artists(_items(spark, base_dir))
 
 
+PRIMARY_ARTISTS_SQL = f"""
+WITH items AS ({PLAYLIST_ITEMS_SQL})
+SELECT snapshot_id, position, item.track.name AS track, item.track.artists[1].name AS artist
+FROM items WHERE item.track IS NOT NULL
+"""
+
+
 def playlist_track_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Titles of each playlist's latest snapshot in playlist order."""
     latest = pl.latest_snapshots(tables.playlist_snapshots(spark, base_dir))
     return pl.track_names(pl.playlist_items(latest))
 
 
+PLAYLIST_TRACK_NAMES_SQL = f"""
+WITH latest AS (SELECT arg_max(snapshot_id, (fetched_at, snapshot_id)) AS snapshot_id
+                FROM playlist_snapshots GROUP BY playlist_id),
+items AS ({PLAYLIST_ITEMS_SQL})
+SELECT playlist_id, snapshot_id, position, item.track.name AS track
+FROM items WHERE snapshot_id IN (SELECT snapshot_id FROM latest)
+"""
+
+
 def catalog_search(spark: SparkSession, base_dir: str, kind: str = "artist",
                    terms=("ra",), op: str | None = "NOT", other: str | None = "genre:pop") -> DataFrame:
     """Search current catalog records of one kind by text and field terms."""
@@ -63,6 +88,19 @@ def catalog_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat_ops.lookup_artists(_items(spark, base_dir), tables.catalog_entries(spark, base_dir))
 
 
+CATALOG_LOOKUP_SQL = f"""
+WITH items AS ({PLAYLIST_ITEMS_SQL}),
+t AS (SELECT snapshot_id, position, item.track.artists AS arts FROM items WHERE item.track IS NOT NULL),
+a AS (SELECT snapshot_id, position, arts,
+             unnest(CASE WHEN coalesce(len(arts), 0) = 0 THEN [NULL::BIGINT]
+                         ELSE range(len(arts)) END) AS ap FROM t),
+c AS (SELECT * FROM ({LATEST_CATALOG_SQL.replace("FROM catalog_entries", "FROM catalog_entries WHERE kind = 'artist'")}))
+SELECT snapshot_id, position, CAST(ap AS INTEGER) AS artist_pos, arts[ap + 1].id AS artist_id,
+       arts[ap + 1].name AS artist_name, c.name AS catalog_name, c.followers, c.popularity, c.genres
+FROM a LEFT JOIN c ON c.id = arts[ap + 1].id
+"""
+
+
 def catalog_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current record per catalog id and how often it was fetched."""
     return cat_ops.latest_records(tables.catalog_entries(spark, base_dir))
@@ -79,6 +117,25 @@ def playlist_track_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return pl.track_changes(tables.playlist_snapshots(spark, base_dir))
 
 
+PLAYLIST_TRACK_CHANGES_SQL = f"""
+WITH o AS (SELECT playlist_id, snapshot_id,
+                  lag(snapshot_id) OVER (PARTITION BY playlist_id ORDER BY fetched_at, snapshot_id)
+                    AS prev_snapshot_id
+           FROM (SELECT DISTINCT playlist_id, snapshot_id, fetched_at FROM playlist_snapshots)),
+sets AS (SELECT DISTINCT snapshot_id, item.track.id AS track_id FROM ({PLAYLIST_ITEMS_SQL})
+         WHERE item.track.id IS NOT NULL)
+SELECT o.playlist_id, o.snapshot_id, o.prev_snapshot_id, n.track_id, 'added' AS change
+FROM o JOIN sets n ON n.snapshot_id = o.snapshot_id
+WHERE o.prev_snapshot_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM sets p WHERE p.snapshot_id = o.prev_snapshot_id AND p.track_id = n.track_id)
+UNION ALL
+SELECT o.playlist_id, o.snapshot_id, o.prev_snapshot_id, p.track_id, 'removed' AS change
+FROM o JOIN sets p ON p.snapshot_id = o.prev_snapshot_id
+WHERE NOT EXISTS (
+  SELECT 1 FROM sets n WHERE n.snapshot_id = o.snapshot_id AND n.track_id = p.track_id)
+"""
+
+
 def playlist_items_csv_export(spark: SparkSession, base_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Export every playlist item as header CSV (nested fields as JSON text)

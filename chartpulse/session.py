@@ -15,11 +15,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # coalesces partitions at runtime, skew-join splitting guards against the
-# hot artist / hot song keys, and a UTC session keeps date functions stable.
+# hot artist / hot song keys, streaming state lives in RocksDB (so keyed
+# state can exceed executor memory) and a UTC session keeps date functions
+# stable.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from chartpulse import schemas
 from chartpulse.operators import charts as ops
@@ -28,6 +27,7 @@ CHART_QUERIES = [
     ("monthly_streams_by_region", plans.MONTHLY_STREAMS_BY_REGION_SQL),
     ("chart_track_popularity", plans.CHART_TRACK_POPULARITY_SQL),
     ("chart_ingest", plans.CHART_INGEST_SQL),
+    ("credited_artist_entries", plans.CREDITED_ARTIST_ENTRIES_SQL),
 ]
 
 
@@ -142,4 +142,3 @@ def test_artist_weights_use_no_global_window(spark, small_dir):
     assert "Window" not in plan
     rows = plans.artist_entry_frequencies(spark, small_dir).collect()
     assert max(r["weight"] for r in rows) == 1.0 and min(r["weight"] for r in rows) > 0
-    assert F is not None

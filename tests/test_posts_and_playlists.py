@@ -18,6 +18,10 @@ POST_QUERIES = [
     ("count_posts_per_track", plans.COUNT_POSTS_PER_TRACK_SQL),
 ]
 PLAYLIST_QUERIES = [
+    ("primary_artists", pl_plans.PRIMARY_ARTISTS_SQL),
+    ("playlist_track_names", pl_plans.PLAYLIST_TRACK_NAMES_SQL),
+    ("catalog_lookup", pl_plans.CATALOG_LOOKUP_SQL),
+    ("playlist_track_changes", pl_plans.PLAYLIST_TRACK_CHANGES_SQL),
     ("catalog_search", pl_plans.CATALOG_SEARCH_SQL),
     ("catalog_latest", pl_plans.CATALOG_LATEST_SQL),
     ("ingested_item_count", pl_plans.INGESTED_ITEM_COUNT_SQL),

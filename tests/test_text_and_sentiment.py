@@ -120,3 +120,28 @@ def test_agreement_and_chart_join(spark, small_dir):
     assert sum(r["posts"] for r in joined) == tables.stored_posts(spark, small_dir) \
         .filter(F.col("tweet").isNotNull()).count()
     assert all(r["chart_dates"] >= 0 for r in joined)
+
+
+def test_aspect_terms_brute_force(spark, small_dir):
+    import regex
+    from pyspark.ml.feature import StopWordsRemover
+    got = plans.track_aspect_terms(spark, small_dir, k=3).collect()
+    scored = plans.lexicon_scored_posts(spark, small_dir).collect()
+    excluded = {r["term"].lower() for r in tables.sentiment_lexicon(spark, small_dir).collect()}
+    excluded |= set(StopWordsRemover.loadDefaultStopWords("english"))
+    counts = {}
+    for r in scored:
+        own = ref.words(r["track"]) | ref.words(r["artist"])
+        for t in set(regex.findall(r"[\p{L}\p{Nd}_]{2,}", r["processed_text"].lower())) - own - excluded:
+            c = counts.setdefault((r["track"], t), [0, 0])
+            c[0] += r["vader_sentiment"] == "Positive"
+            c[1] += r["vader_sentiment"] == "Negative"
+    expected = set()
+    by_side = {}
+    for (track, term), (p, n) in counts.items():
+        if p != n:
+            by_side.setdefault((track, "liked" if p > n else "disliked"), []).append((-abs(p - n), term, p, n))
+    for (track, side), items in by_side.items():
+        for pos, (_, term, p, n) in enumerate(sorted(items)[:3], start=1):
+            expected.add((track, side, pos, term, p, n, p - n))
+    assert set(map(tuple, got)) == expected
