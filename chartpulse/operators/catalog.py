@@ -68,6 +68,18 @@ def search_catalog(catalog: DataFrame, terms: Sequence[str] | Mapping[str, str]
     return current.filter(cond).select("id", "kind", "name")
 
 
+def lookup_albums(items: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Attach the current album record to every item with a track; a failed
+    lookup leaves the catalog fields null (left join, no item dropped)."""
+    albums = (items.filter(F.col("item.track").isNotNull())
+              .select("snapshot_id", "position", F.col("item.track.album.id").alias("album_id")))
+    current = latest_records(catalog, kind="album").select(
+        F.col("id").alias("album_id"), F.col("name").alias("catalog_name"), "popularity",
+        "release_date")
+    return albums.join(current, "album_id", "left").select(
+        "snapshot_id", "position", "album_id", "catalog_name", "popularity", "release_date")
+
+
 def lookup_artists(items: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach the current artist record to every artist of every item.
 

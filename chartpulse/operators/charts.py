@@ -44,6 +44,12 @@ def chart_slice(charts: DataFrame, chart: str = TOP200, lo: int = 1, hi: int = 5
     return filter_streamed(out) if streamed_only else out
 
 
+def chart_sql(charts: DataFrame, query: str, view: str = "charts") -> DataFrame:
+    """Register the chart rows as a temporary view and run SQL over it."""
+    charts.createOrReplaceTempView(view)
+    return charts.sparkSession.sql(query)
+
+
 # --- ordering ------------------------------------------------------------
 
 def _order(measure: str, keys: Sequence[str]) -> list[Column]:

@@ -47,22 +47,30 @@ def signature(spark: SparkSession, path: str) -> str:
 RAW_CHART_CSV = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.CHART_ENTRIES])
 
 
-def read_charts_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a header CSV of chart rows without inference and type it.
+def read_collection(spark: SparkSession, path: str, schema, fmt: str = "parquet",
+                    options: dict | None = None) -> DataFrame:
+    """Scan a whole collection (any Spark data source) with a declared schema."""
+    return spark.read.schema(schema).format(fmt).options(**(options or {})).load(path)
 
-    Every field is read as text and converted with ``try_cast``, so a bad
-    value becomes null instead of failing the job; integers written as
-    ``12.0`` are read through a decimal.
-    """
-    raw = spark.read.schema(RAW_CHART_CSV).option("header", True).option("multiLine", True) \
-        .option("escape", '"').csv(path)
 
+def normalize_charts(raw: DataFrame) -> DataFrame:
+    """Type raw chart text: ``rank`` and ``streams`` as 64-bit integers,
+    ``date`` as a date, other columns unchanged.
+
+    ``try_cast`` turns a bad value into null instead of failing the job;
+    integers written as ``12.0`` are read through a decimal."""
     def as_long(c):
         return F.coalesce(F.col(c).try_cast("bigint"),
                           F.col(c).try_cast("decimal(38,6)").try_cast("bigint"))
-    return raw.select("title", as_long("rank").alias("rank"),
-                      F.col("date").try_cast("date").alias("date"), "artist", "region", "chart",
-                      as_long("streams").alias("streams"), "url")
+    return raw.withColumns({"rank": as_long("rank"), "date": F.col("date").try_cast("date"),
+                            "streams": as_long("streams")})
+
+
+def read_charts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a header CSV of chart rows as text (no inference) and type it."""
+    raw = spark.read.schema(RAW_CHART_CSV).option("header", True).option("multiLine", True) \
+        .option("escape", '"').csv(path)
+    return normalize_charts(raw).select(*[f.name for f in schemas.CHART_ENTRIES])
 
 
 def read_labelled_csv(spark: SparkSession, path: str, text_col: str = "Tweet",

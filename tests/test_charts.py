@@ -142,3 +142,18 @@ def test_artist_weights_use_no_global_window(spark, small_dir):
     assert "Window" not in plan
     rows = plans.artist_entry_frequencies(spark, small_dir).collect()
     assert max(r["weight"] for r in rows) == 1.0 and min(r["weight"] for r in rows) > 0
+
+
+def test_csv_landing_is_typed_without_inference(spark, tmp_path):
+    from chartpulse.sources import files
+    path = tmp_path / "charts.csv"
+    # Invented chart rows, one with unreadable numbers and a decimal-formatted integer.
+    path.write_text("title,rank,date,artist,region,chart,streams,url\n"
+                    "A,1,2021-01-01,\"Ann, Bob\",US,top200,12.0,u\n"
+                    "B,x,not-a-date,Cy,US,top200,,u\n")
+    rows = files.read_charts_csv(spark, str(path)).orderBy("title").collect()
+    assert (rows[0]["rank"], rows[0]["streams"], rows[0]["artist"]) == (1, 12, "Ann, Bob")
+    assert rows[1]["rank"] is None and rows[1]["date"] is None and rows[1]["streams"] is None
+    out = ops.chart_sql(files.read_charts_csv(spark, str(path)),
+                        "SELECT count(*) AS n FROM charts WHERE chart = 'top200'")
+    assert out.first()["n"] == 2
