@@ -13,11 +13,27 @@ from chartpulse.functions.text import clean_text
 from chartpulse.operators import playlists as pl
 from chartpulse.operators import posts as ops
 from chartpulse.operators import sentiment as sent
+from chartpulse.plans.playlists import PLAYLIST_ITEMS_SQL
 from chartpulse.session import work_dir
 from chartpulse.sources import files, messages, tables
 
 HOT_TRACK = "Paper Moon"
 
+# Reference SQL pieces.  Unicode white space as a character-class body (RE2's
+# \s is ASCII only), the cleaning steps as one nested expression over
+# ``$TEXT``, and a text's distinct lower-cased words.
+WHITE_SPACE_CLASS = r"\t\n\x0B\f\r \x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+CLEAN_TEXT_SQL_EXPR = (
+    "regexp_replace(regexp_replace(regexp_replace(regexp_replace(trim(regexp_replace("
+    "regexp_replace($TEXT, 'http[^" + WHITE_SPACE_CLASS + "]+', '', 'g'), "
+    "'(?s)bit.ly/[^" + WHITE_SPACE_CLASS + "]+', '', 'g'), '[link]'), "
+    "'RT[" + WHITE_SPACE_CLASS + "]@[A-Za-z][A-Za-z0-9_-]+', '', 'g'), "
+    "'@[A-Za-z][A-Za-z0-9_-]+', '', 'g'), "
+    "'[!\"$%&''()*+,\\-./:;<=>?@\\[\\]^_`{|}~•â]+', ' ', 'g'), "
+    "'#[A-Za-z][A-Za-z0-9_-]+', '', 'g')")
+WORDS_SQL_EXPR = ("list_distinct(list_transform(regexp_extract_all($TEXT, '[\\pL\\p{Nd}]+'), "
+                  "lambda w: lower(w)))")
+
 
 def stored_posts_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per distinct (track, artist, tweet) with first/last id and copies."""
@@ -36,6 +52,12 @@ def clean_post_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.select("_id", "track", "tweet", clean_text(F.col("tweet")).alias("processed_text"))
 
 
+CLEAN_POST_TEXT_SQL = f"""
+SELECT _id, track, tweet, {CLEAN_TEXT_SQL_EXPR.replace("$TEXT", "tweet")} AS processed_text
+FROM stored_posts
+"""
+
+
 def _all_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     snaps = pl.distinct_snapshots(tables.playlist_snapshots(spark, base_dir))
     return pl.search_tracks(pl.playlist_items(snaps))
@@ -56,6 +78,32 @@ def match_posts_to_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
                                             "created_at", "author")
 
 
+MATCHED_POSTS_SQL = f"""
+WITH items AS ({PLAYLIST_ITEMS_SQL}),
+tr AS (SELECT DISTINCT item.track.name AS track, item.track.artists[1].name AS artist FROM items
+       WHERE item.track IS NOT NULL AND item.track.name IS NOT NULL
+         AND item.track.artists[1].name IS NOT NULL),
+tw AS (SELECT track, artist, {WORDS_SQL_EXPR.replace("$TEXT", "track")} AS tw,
+              {WORDS_SQL_EXPR.replace("$TEXT", "artist")} AS aw FROM tr),
+need AS (SELECT track, artist, list_concat(tw, aw) AS need FROM tw WHERE len(tw) > 0 AND len(aw) > 0),
+p AS (SELECT post_id, created_at, author, text, {WORDS_SQL_EXPR.replace("$TEXT", "text")} AS pw
+      FROM (SELECT DISTINCT post_id, created_at, author, text FROM post_corpus))
+SELECT track, artist, post_id, track || ' AND ' || artist AS search, created_at, author, text
+FROM need, p WHERE list_has_all(pw, need)
+"""
+
+MATCH_POSTS_TO_TRACKS_SQL = f"""
+SELECT track, artist, post_id, search, created_at, author FROM ({MATCHED_POSTS_SQL})
+"""
+
+DAILY_TRACK_POST_VOLUME_SQL = f"""
+SELECT track, artist, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS posts,
+       count(DISTINCT author) AS authors,
+       count(*) FILTER (WHERE starts_with(text, 'RT @')) AS retweets
+FROM ({MATCHED_POSTS_SQL}) GROUP BY ALL
+"""
+
+
 def cap_posts_per_track(spark: SparkSession, base_dir: str) -> DataFrame:
     """At most the 30 newest stored posts per (track, artist)."""
     return ops.cap_posts(tables.stored_posts(spark, base_dir), n=30)

@@ -37,6 +37,12 @@ def test_tfidf_matches_python(spark, small_dir):
     assert all(abs(v - 1) < 1e-9 for v in per_doc.values())
 
 
+def test_tfidf_matches_reference_sql(spark, odd_dir):
+    from comparing import diff, duck, rows_of_duck, rows_of_spark
+    got = rows_of_spark(plans.tfidf_features(spark, odd_dir))
+    assert not diff(got, rows_of_duck(duck(odd_dir), plans.TFIDF_FEATURES_SQL))
+
+
 def test_split_is_stable_and_near_target(spark, mid_dir):
     a = plans.split_labelled(spark, mid_dir)
     b = plans.split_labelled(spark, mid_dir).repartition(7)

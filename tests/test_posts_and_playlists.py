@@ -16,6 +16,9 @@ POST_QUERIES = [
     ("cap_posts_per_track", plans.CAP_POSTS_PER_TRACK_SQL),
     ("posts_for_track", plans.POSTS_FOR_TRACK_SQL),
     ("count_posts_per_track", plans.COUNT_POSTS_PER_TRACK_SQL),
+    ("clean_post_text", plans.CLEAN_POST_TEXT_SQL),
+    ("match_posts_to_tracks", plans.MATCH_POSTS_TO_TRACKS_SQL),
+    ("daily_track_post_volume", plans.DAILY_TRACK_POST_VOLUME_SQL),
 ]
 PLAYLIST_QUERIES = [
     ("primary_artists", pl_plans.PRIMARY_ARTISTS_SQL),
