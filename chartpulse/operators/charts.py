@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartpulse.functions.words import credited_names
+from chartpulse.sources.files import path_exists
 
 TOP200 = "top200"
 VIRAL50 = "viral50"
@@ -352,22 +353,32 @@ def invalid_reason(charts: DataFrame) -> Column:
             .when(F.col("streams") < 0, "negative streams"))
 
 
-def ingest_charts(raw: DataFrame, table_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+def ingest_charts(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Validate raw chart rows and (re)write the typed chart table.
 
-    Valid rows go to ``table_path`` partitioned by chart and year, so later
-    queries on one chart or year prune whole folders; invalid rows go to
-    ``quarantine_path`` with a reason.  Both writes replace earlier output,
-    so a rerun never duplicates rows.  Returns both tables read back.
+    One pass over the raw rows writes both outputs, partitioned by
+    ``status`` (``valid`` / ``quarantine``), chart and year: the chart table
+    is ``<out_dir>/status=valid`` (later queries on one chart or year prune
+    whole folders) and invalid rows with their ``reason`` are
+    ``<out_dir>/status=quarantine``.  The write replaces earlier output, so
+    a rerun never duplicates rows.  Returns both tables read back.
     """
-    checked = raw.withColumn("reason", invalid_reason(raw))
-    (checked.filter(F.col("reason").isNull()).drop("reason")
-     .withColumn("year", F.year("date"))
-     .write.mode("overwrite").partitionBy("chart", "year").parquet(table_path))
-    (checked.filter(F.col("reason").isNotNull())
-     .write.mode("overwrite").parquet(quarantine_path))
+    reason = invalid_reason(raw)
+    checked = raw.withColumns({
+        "reason": reason,
+        "status": F.when(reason.isNull(), "valid").otherwise("quarantine"),
+        "year": F.year("date")})
+    checked.write.mode("overwrite").partitionBy("status", "chart", "year").parquet(out_dir)
     spark = raw.sparkSession
-    table = spark.read.parquet(table_path).select(
-        "title", "rank", "date", "artist", "region", "chart", "streams", "url",
-        F.col("year").cast("int").alias("year"))
-    return table, spark.read.parquet(quarantine_path)
+    columns = ["title", "rank", "date", "artist", "region", "chart", "streams", "url"]
+
+    def part(status: str, extra: list[str]) -> DataFrame:
+        path = f"{out_dir}/status={status}"
+        if path_exists(spark, path):
+            df = spark.read.parquet(path)
+        else:  # nothing of this status was written
+            df = spark.createDataFrame([], raw.schema).withColumns(
+                {"reason": F.lit(None).cast("string"), "year": F.lit(None).cast("int")})
+        return df.select(*columns, *extra, F.col("year").cast("int").alias("year"))
+
+    return part("valid", []), part("quarantine", ["reason"])

@@ -312,11 +312,11 @@ def chart_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """Validate the raw chart rows and write the typed chart table.
 
     The table is written partitioned by chart and year below ``out_dir``
-    (a fresh folder under the checkpoint root by default) and read back;
-    invalid rows land in a quarantine table with a reason.
+    (a fresh folder under the checkpoint root by default) in the same pass
+    that sets invalid rows aside with a reason; the valid rows are read back.
     """
     out = out_dir or work_dir(spark, "chart_ingest")
-    table, _ = ops.ingest_charts(tables.charts(spark, base_dir), f"{out}/charts", f"{out}/quarantine")
+    table, _ = ops.ingest_charts(tables.charts(spark, base_dir), f"{out}/charts")
     return table
 
 

@@ -122,10 +122,10 @@ def test_ingest_quarantines_and_replaces(spark, tmp_path):
             ("F", 1, d("2021-01-01"), "x", "US", "top200", -1, "u"),
             (None, 1, d("2021-01-01"), "x", "US", "top200", 5, "u")]
     raw = spark.createDataFrame(rows, schemas.CHART_ENTRIES)
-    table, quarantine = ops.ingest_charts(raw, str(tmp_path / "t"), str(tmp_path / "q"))
+    table, quarantine = ops.ingest_charts(raw, str(tmp_path / "t"))
     assert sorted(r["title"] for r in table.collect()) == ["A", "C"]
-    assert quarantine.count() == 5
-    table, _ = ops.ingest_charts(raw, str(tmp_path / "t"), str(tmp_path / "q"))
+    assert quarantine.count() == 5 and quarantine.filter("reason IS NULL").count() == 0
+    table, _ = ops.ingest_charts(raw, str(tmp_path / "t"))
     assert table.count() == 2
     assert dict(table.dtypes)["year"] == "int"
 
