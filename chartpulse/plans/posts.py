@@ -178,6 +178,19 @@ def daily_track_post_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.daily_volume(_matches(spark, base_dir))
 
 
+WEEKLY_TRACK_SENTIMENT_SQL_TEMPLATE = """
+WITH s AS ($SCORED)
+SELECT track, artist,
+       CAST(date_trunc('week', CAST(created_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS week,
+       count(*) AS posts,
+       count(*) FILTER (WHERE vader_sentiment = 'Positive') AS positive,
+       count(*) FILTER (WHERE vader_sentiment = 'Negative') AS negative,
+       count(*) FILTER (WHERE vader_sentiment = 'Neutral') AS neutral,
+       count(*) FILTER (WHERE vader_sentiment = 'Positive') / count(*) AS positive_share
+FROM s GROUP BY ALL
+"""
+
+
 def weekly_track_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per playlist track and week: the valence-label mix of matching posts."""
     lex = sent.load_lexicon(tables.sentiment_lexicon(spark, base_dir), sent.VALENCE)

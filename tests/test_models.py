@@ -103,3 +103,12 @@ def test_three_model_evaluation_writes_reports(spark, small_dir, tmp_path):
     assert sorted(r["model"] for r in out) == ["svm", "textblob", "vader"]
     assert spark.read.parquet(str(tmp_path / "confusion_matrix")).count() == 27
     assert spark.read.parquet(str(tmp_path / "classification_report")).count() > 0
+
+
+def test_lexicon_evaluation_matches_reference_sql(spark, odd_dir):
+    from comparing import diff, duck, rows_of_duck, rows_of_spark
+    con = duck(odd_dir)
+    for name, sql in (("confusion_matrix", plans.CONFUSION_MATRIX_SQL),
+                      ("model_accuracy", plans.MODEL_ACCURACY_SQL),
+                      ("classification_report", plans.CLASSIFICATION_REPORT_SQL)):
+        assert not diff(rows_of_spark(getattr(plans, name)(spark, odd_dir)), rows_of_duck(con, sql)), name

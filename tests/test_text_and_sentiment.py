@@ -145,3 +145,17 @@ def test_aspect_terms_brute_force(spark, small_dir):
         for pos, (_, term, p, n) in enumerate(sorted(items)[:3], start=1):
             expected.add((track, side, pos, term, p, n, p - n))
     assert set(map(tuple, got)) == expected
+
+
+def test_scores_and_summaries_match_reference_sql(spark, odd_dir):
+    from comparing import diff, duck, rows_of_duck, rows_of_spark
+    from chartpulse.plans import posts as post_plans
+    con = duck(odd_dir)
+    for name, fn, sql in (
+            ("valence_scores", plans.valence_scores, plans.VALENCE_SCORES_SQL),
+            ("polarity_scores", plans.polarity_scores, plans.POLARITY_SCORES_SQL),
+            ("sentiment_share", plans.sentiment_share, plans.SENTIMENT_SHARE_SQL),
+            ("lexicon_label_agreement", plans.lexicon_label_agreement, plans.LEXICON_LABEL_AGREEMENT_SQL),
+            ("chart_sentiment_join", plans.chart_sentiment_join, plans.CHART_SENTIMENT_JOIN_SQL),
+            ("weekly_track_sentiment", post_plans.weekly_track_sentiment, plans.WEEKLY_TRACK_SENTIMENT_SQL)):
+        assert not diff(rows_of_spark(fn(spark, odd_dir)), rows_of_duck(con, sql)), name
