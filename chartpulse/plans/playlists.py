@@ -173,6 +173,24 @@ def playlist_landing(spark: SparkSession, base_dir: str, store_dir: str | None =
     return flat
 
 
+PLAYLIST_LANDING_SQL = rf"""
+WITH items AS ({PLAYLIST_ITEMS_SQL})
+SELECT snapshot_id, playlist_id, fetched_at, position,
+       TRY_CAST(CASE WHEN regexp_matches(item.added_at, '^\d{{4}}-\d{{2}}-\d{{2}}$')
+                     THEN item.added_at || 'T00:00:00Z'
+                     WHEN regexp_matches(item.added_at, 'T\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?$')
+                     THEN item.added_at || 'Z'
+                     ELSE item.added_at END AS TIMESTAMPTZ) AS added_at,
+       item.added_by.id AS added_by, item.track.id AS track_id, item.track.name AS track_name,
+       item.track.album.id AS album_id,
+       list_transform(item.track.artists, lambda a: a.name)[1] AS first_artist,
+       list_transform(item.track.artists, lambda a: a.name) AS artist_names,
+       item.track.popularity AS popularity, item.track.duration_ms AS duration_ms,
+       item.track.explicit AS explicit, item.is_local AS is_local, item.track.type AS item_type
+FROM items
+"""
+
+
 def land_playlists(spark: SparkSession, snapshots: DataFrame, store_path: str) -> tuple[DataFrame, int]:
     """Land snapshots into the items store; return the flattened rows and how
     many rows were appended (0 for snapshots landed before)."""

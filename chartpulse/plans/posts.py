@@ -78,19 +78,23 @@ def match_posts_to_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
                                             "created_at", "author")
 
 
-MATCHED_POSTS_SQL = f"""
-WITH items AS ({PLAYLIST_ITEMS_SQL}),
+MATCHED_POSTS_SQL_TEMPLATE = """
+WITH items AS ($ITEMS),
 tr AS (SELECT DISTINCT item.track.name AS track, item.track.artists[1].name AS artist FROM items
        WHERE item.track IS NOT NULL AND item.track.name IS NOT NULL
          AND item.track.artists[1].name IS NOT NULL),
-tw AS (SELECT track, artist, {WORDS_SQL_EXPR.replace("$TEXT", "track")} AS tw,
-              {WORDS_SQL_EXPR.replace("$TEXT", "artist")} AS aw FROM tr),
+tw AS (SELECT track, artist, $WORDS_TRACK AS tw, $WORDS_ARTIST AS aw FROM tr),
 need AS (SELECT track, artist, list_concat(tw, aw) AS need FROM tw WHERE len(tw) > 0 AND len(aw) > 0),
-p AS (SELECT post_id, created_at, author, text, {WORDS_SQL_EXPR.replace("$TEXT", "text")} AS pw
+p AS (SELECT post_id, created_at, author, text, $WORDS_TEXT AS pw
       FROM (SELECT DISTINCT post_id, created_at, author, text FROM post_corpus))
 SELECT track, artist, post_id, track || ' AND ' || artist AS search, created_at, author, text
 FROM need, p WHERE list_has_all(pw, need)
-"""
+""".replace("$WORDS_TRACK", WORDS_SQL_EXPR.replace("$TEXT", "track")) \
+   .replace("$WORDS_ARTIST", WORDS_SQL_EXPR.replace("$TEXT", "artist")) \
+   .replace("$WORDS_TEXT", WORDS_SQL_EXPR.replace("$TEXT", "text"))
+
+# Matches over the items of all snapshots.
+MATCHED_POSTS_SQL = MATCHED_POSTS_SQL_TEMPLATE.replace("$ITEMS", PLAYLIST_ITEMS_SQL)
 
 MATCH_POSTS_TO_TRACKS_SQL = f"""
 SELECT track, artist, post_id, search, created_at, author FROM ({MATCHED_POSTS_SQL})
@@ -168,6 +172,17 @@ def post_collection(spark: SparkSession, base_dir: str, store_dir: str | None =
     return spark.read.parquet(store)
 
 
+POST_COLLECTION_SQL = """
+WITH latest AS (SELECT arg_max(snapshot_id, (fetched_at, snapshot_id)) AS snapshot_id
+                FROM playlist_snapshots GROUP BY playlist_id),
+m AS ($MATCHED),
+r AS (SELECT *, row_number() OVER (PARTITION BY track, artist ORDER BY created_at DESC, post_id DESC) AS rn
+      FROM m)
+SELECT track, artist, search, post_id, created_at, text AS tweet FROM r WHERE rn <= 30
+""".replace("$MATCHED", MATCHED_POSTS_SQL_TEMPLATE.replace(
+    "$ITEMS", f"SELECT * FROM ({PLAYLIST_ITEMS_SQL}) WHERE snapshot_id IN (SELECT snapshot_id FROM latest)"))
+
+
 def approx_distinct_authors_per_track(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per playlist track: exact matching posts and approximate distinct authors."""
     return ops.approx_authors(_matches(spark, base_dir))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,21 +110,24 @@ def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str]) -> D
 def append_new(df: DataFrame, store_path: str, key: Sequence[str]) -> int:
     """Append rows whose ``key`` is not yet in the store; return how many.
 
-    Re-landing the same keys appends nothing, so a retried landing is safe.
-    The count comes from an ``Observation`` on the write itself, not from a
-    second pass over the data."""
+    Re-landing the same keys appends nothing, so a retried landing is safe."""
     spark = df.sparkSession
     new = df
     if path_exists(spark, store_path):
         stored = spark.read.parquet(store_path).select(*key).distinct()
         new = df.join(stored, list(key), "left_anti")
-    obs = Observation("appended")
-    new.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(store_path)
-    return int(obs.get["rows"])
+    return append_records(new, store_path)
 
 
 def append_records(df: DataFrame, store_path: str) -> int:
-    """Plain append (no deduplication), returning the number of rows."""
-    obs = Observation("appended")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(store_path)
-    return int(obs.get["rows"])
+    """Plain append (no deduplication), returning the number of rows.
+
+    The rows are kept while they are counted and written, so the landing is
+    computed once."""
+    rows = df.persist()
+    try:
+        n = rows.count()
+        rows.write.mode("append").parquet(store_path)
+    finally:
+        rows.unpersist()
+    return n

@@ -112,3 +112,20 @@ def test_lexicon_evaluation_matches_reference_sql(spark, odd_dir):
                       ("model_accuracy", plans.MODEL_ACCURACY_SQL),
                       ("classification_report", plans.CLASSIFICATION_REPORT_SQL)):
         assert not diff(rows_of_spark(getattr(plans, name)(spark, odd_dir)), rows_of_duck(con, sql)), name
+
+
+def test_reloaded_classifier_predicts_like_the_fitted_one(spark, small_dir, tmp_path):
+    train = plans.labelled_rows(spark, small_dir, "training")
+    fitted = clf.fit_classifier(train)
+    clf.save_model(fitted, str(tmp_path / "m"))
+    loaded = clf.load_model(str(tmp_path / "m"))
+    texts = plans.labelled_rows(spark, small_dir, "validation").select("processed_text").distinct()
+    a = {r["processed_text"]: r["prediction"] for r in clf.predict(fitted, texts).collect()}
+    b = {r["processed_text"]: r["prediction"] for r in clf.predict(loaded, texts).collect()}
+    assert a == b and clf.model_parameters(fitted) == clf.model_parameters(loaded)
+
+
+def test_training_counts_match_reference_sql(spark, odd_dir, tmp_path):
+    from comparing import diff, duck, rows_of_duck, rows_of_spark
+    got = rows_of_spark(plans.sentiment_model_training(spark, odd_dir, model_dir=str(tmp_path)))
+    assert not diff(got, rows_of_duck(duck(odd_dir), plans.SENTIMENT_MODEL_TRAINING_SQL))

@@ -19,6 +19,7 @@ POST_QUERIES = [
     ("clean_post_text", plans.CLEAN_POST_TEXT_SQL),
     ("match_posts_to_tracks", plans.MATCH_POSTS_TO_TRACKS_SQL),
     ("daily_track_post_volume", plans.DAILY_TRACK_POST_VOLUME_SQL),
+    ("post_collection", plans.POST_COLLECTION_SQL),
 ]
 PLAYLIST_QUERIES = [
     ("primary_artists", pl_plans.PRIMARY_ARTISTS_SQL),
@@ -28,6 +29,7 @@ PLAYLIST_QUERIES = [
     ("catalog_search", pl_plans.CATALOG_SEARCH_SQL),
     ("catalog_latest", pl_plans.CATALOG_LATEST_SQL),
     ("ingested_item_count", pl_plans.INGESTED_ITEM_COUNT_SQL),
+    ("playlist_landing", pl_plans.PLAYLIST_LANDING_SQL),
 ]
 
 
