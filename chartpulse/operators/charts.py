@@ -289,6 +289,38 @@ def monthly_streams_by_region(charts: DataFrame, chart: str = TOP200) -> DataFra
         F.countDistinct("date").alias("chart_dates"))
 
 
+def region_concentration(charts: DataFrame, k: int = 10, chart: str = TOP200) -> DataFrame:
+    """Per region and month: how much of the streams go to the top songs and
+    to the single largest artist credit.
+
+    ``streams`` is the month's total; ``top_songs_streams`` the total of its
+    ``k`` most streamed (title, artist) songs (ties by title, artist);
+    ``top_artist`` the credit with the most streams (ties by name) and
+    ``top_artist_streams`` its total.  Shares are of ``streams``.  Months
+    without streams give null shares.  Songs are first summed per region
+    and month, so the hot credit is combined before any shuffle and the
+    per-month top-k keeps only ``k`` rows per task."""
+    rows = filter_streamed(filter_chart(charts, chart)).withColumn("month", F.trunc("date", "month"))
+    songs = rows.groupBy("region", "month", "title", "artist").agg(F.sum("streams").alias("s"))
+    w = Window.partitionBy("region", "month").orderBy(
+        F.col("s").desc(), F.col("title").asc_nulls_last(), F.col("artist").asc_nulls_last())
+    top_songs = (songs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k)
+                 .groupBy("region", "month").agg(F.sum("s").alias("top_songs_streams")))
+    artists = rows.groupBy("region", "month", "artist").agg(F.sum("streams").alias("s"))
+    # Largest streams first; among equal totals the smallest name wins.
+    top_artist = artists.groupBy("region", "month").agg(
+        F.sum("s").alias("streams"),
+        F.min_by(F.struct("artist", "s"), F.struct(-F.col("s"), F.col("artist"))).alias("_top"))
+    out = top_artist.join(top_songs, ["region", "month"])
+    return out.select(
+        "region", "month", F.col("streams").cast("bigint").alias("streams"),
+        F.col("top_songs_streams").cast("bigint").alias("top_songs_streams"),
+        F.try_divide(F.col("top_songs_streams"), F.col("streams")).cast("double").alias("top_songs_share"),
+        F.col("_top.artist").alias("top_artist"),
+        F.col("_top.s").cast("bigint").alias("top_artist_streams"),
+        F.try_divide(F.col("_top.s"), F.col("streams")).cast("double").alias("top_artist_share"))
+
+
 def stream_quantiles_by_rank(charts: DataFrame, accuracy: int = 10000,
                              chart: str = TOP200) -> DataFrame:
     """Approximate median and 90th percentile of streams at each rank.

@@ -263,6 +263,34 @@ FROM chart_entries WHERE chart = 'top200' GROUP BY 1, 2
 """
 
 
+def region_chart_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region and month: the share of top200 streams taken by the ten most
+    streamed songs and by the single largest artist credit."""
+    return ops.region_concentration(tables.charts(spark, base_dir), k=10)
+
+
+REGION_CHART_CONCENTRATION_SQL = """
+WITH r AS (SELECT region, CAST(date_trunc('month', date) AS DATE) AS month, title, artist, streams
+           FROM chart_entries WHERE chart = 'top200' AND streams IS NOT NULL),
+songs AS (SELECT region, month, title, artist, sum(streams) AS s FROM r GROUP BY ALL),
+top_songs AS (SELECT region, month, sum(s) AS top_songs_streams FROM (
+                SELECT *, row_number() OVER (PARTITION BY region, month
+                                             ORDER BY s DESC, title ASC NULLS LAST, artist ASC NULLS LAST) AS rn
+                FROM songs) WHERE rn <= 10 GROUP BY ALL),
+artists AS (SELECT region, month, artist, sum(streams) AS s FROM r GROUP BY ALL),
+top_artist AS (SELECT region, month, sum(s) OVER (PARTITION BY region, month) AS streams, artist, s,
+                      row_number() OVER (PARTITION BY region, month ORDER BY s DESC, artist ASC NULLS FIRST) AS rn
+               FROM artists)
+SELECT t.region, t.month, CAST(t.streams AS BIGINT) AS streams,
+       CAST(ts.top_songs_streams AS BIGINT) AS top_songs_streams,
+       CASE WHEN t.streams = 0 THEN NULL ELSE ts.top_songs_streams / t.streams END AS top_songs_share,
+       t.artist AS top_artist, CAST(t.s AS BIGINT) AS top_artist_streams,
+       CASE WHEN t.streams = 0 THEN NULL ELSE t.s / t.streams END AS top_artist_share
+FROM top_artist t JOIN top_songs ts ON t.region = ts.region AND t.month = ts.month
+WHERE t.rn = 1
+"""
+
+
 def stream_quantiles_by_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of streams at each rank."""
     return ops.stream_quantiles_by_rank(tables.charts(spark, base_dir))

@@ -28,6 +28,7 @@ CHART_QUERIES = [
     ("chart_track_popularity", plans.CHART_TRACK_POPULARITY_SQL),
     ("chart_ingest", plans.CHART_INGEST_SQL),
     ("credited_artist_entries", plans.CREDITED_ARTIST_ENTRIES_SQL),
+    ("region_chart_concentration", plans.REGION_CHART_CONCENTRATION_SQL),
 ]
 
 
