@@ -8,7 +8,6 @@ deduplicate, compare and enrich them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartpulse.operators import catalog as cat_ops
 from chartpulse.operators import playlists as pl
