@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartpulse.operators import catalog as cat_ops
 from chartpulse.operators import charts as ops
-from chartpulse.session import work_dir
+from chartpulse.session import checkpoint_root, work_dir
 from chartpulse.sources import tables
 
 
@@ -116,8 +116,16 @@ GROUP BY date
 
 def correlation_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """50-bin histogram of the per-date rank/stream correlations."""
-    corrs = ops.rank_stream_correlation(tables.charts(spark, base_dir), max_rank=50)
-    return ops.correlation_histogram(corrs, bins=50)
+    return ops.correlation_histogram(_checkpointed_correlations(spark, base_dir), bins=50)
+
+
+def _checkpointed_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-date correlations, computed once and checkpointed to the shared
+    checkpoint folder: the histogram reads them three times (bounds, counts,
+    bins) and the table has one row per date, so storing it is cheap while
+    recomputing it would rescan the chart rows."""
+    checkpoint_root(spark)
+    return ops.rank_stream_correlation(tables.charts(spark, base_dir), max_rank=50).checkpoint()
 
 
 CORRELATION_HISTOGRAM_SQL = f"""
@@ -390,7 +398,7 @@ def chart_questions(spark: SparkSession, base_dir: str) -> DataFrame:
         part("number_one_artists", ops.number_one_artists(charts), F.col("artist"),
              F.col("rank1_count"), [F.col("rank1_count").desc(), F.col("artist").asc_nulls_last()]),
         part("correlation_histogram",
-             ops.correlation_histogram(ops.rank_stream_correlation(charts)),
+             ops.correlation_histogram(_checkpointed_correlations(spark, base_dir)),
              F.format_string("[%.4f, %.4f)", F.col("lo"), F.col("hi")), F.col("days"),
              [F.col("bin")]),
     ]
