@@ -202,15 +202,20 @@ def _region_dates(songs: DataFrame) -> DataFrame:
 
 
 def song_rank_movement(charts: DataFrame, chart: str = TOP200) -> DataFrame:
-    """Each song's rank against its rank on the region's previous chart date."""
-    songs = (filter_chart(charts, chart)
+    """Each song's rank against its rank on the region's previous chart date.
+
+    The rows are hash-partitioned once by song; that partitioning serves both
+    the per-date aggregate and the per-song window (a song has one row per
+    chart date, so aggregating before the shuffle would save nothing)."""
+    top = filter_chart(charts, chart)
+    songs = (top.repartition("region", "title", "artist")
              .groupBy("region", "date", "title", "artist").agg(F.min("rank").alias("rank")))
     w = Window.partitionBy("region", "title", "artist").orderBy("date")
     seen = (songs.withColumn("seen_date", F.lag("date").over(w))
             .withColumn("seen_rank", F.lag("rank").over(w)))
     on_prev = F.col("seen_date") == F.col("prev_date")
     prev_rank = F.when(on_prev, F.col("seen_rank"))
-    return (seen.join(_region_dates(songs), ["region", "date"])
+    return (seen.join(_region_dates(top), ["region", "date"])
             .select("region", "date", "title", "artist", "rank", "prev_date",
                     prev_rank.alias("prev_rank"),
                     (prev_rank - F.col("rank")).alias("movement"),
@@ -222,8 +227,9 @@ def song_chart_lifetimes(charts: DataFrame, chart: str = TOP200) -> DataFrame:
     """Debut, peak, last date and chart days per (region, title, artist).
 
     Rows are first reduced to one per song and date, so distinct dates are a
-    plain count in the second aggregate."""
-    daily = (filter_chart(charts, chart)
+    plain count in the second aggregate; one hash partitioning by song serves
+    both aggregates."""
+    daily = (filter_chart(charts, chart).repartition("region", "title", "artist")
              .groupBy("region", "title", "artist", "date")
              .agg(F.min("rank").alias("rank"), F.sum("streams").alias("streams")))
     agg = daily.groupBy("region", "title", "artist").agg(
