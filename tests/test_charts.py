@@ -158,3 +158,18 @@ def test_csv_landing_is_typed_without_inference(spark, tmp_path):
     out = ops.chart_sql(files.read_charts_csv(spark, str(path)),
                         "SELECT count(*) AS n FROM charts WHERE chart = 'top200'")
     assert out.first()["n"] == 2
+
+
+def test_chart_questions_holds_every_answer(spark, small_dir):
+    rows = plans.chart_questions(spark, small_dir).collect()
+    by_q = {}
+    for r in rows:
+        by_q.setdefault(r["question"], []).append(r)
+    assert set(by_q) == {"entries", "top_artists", "top_songs_by_streams", "song_appearances",
+                         "number_one_songs", "number_one_artists", "correlation_histogram"}
+    assert by_q["entries"][0]["value"] == plans.count_top200_entries(spark, small_dir).first()["n"]
+    assert len(by_q["correlation_histogram"]) == 50
+    for answer in by_q.values():
+        assert sorted(r["position"] for r in answer) == list(range(1, len(answer) + 1))
+    top = [r["artist"] for r in plans.top_artists_by_entries(spark, small_dir).collect()]
+    assert [r["subject"] for r in sorted(by_q["top_artists"], key=lambda r: r["position"])] == top
