@@ -31,8 +31,12 @@ def strip_urls(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, URL_PATTERN, ""), SHORT_LINK_PATTERN, "")
 
 
-def trim_link_marker(text: Column) -> Column:
-    """Strip the characters ``[ l i n k ]`` from both ends (not the word)."""
+def trim_link_marker(text: Column, literal: bool = False) -> Column:
+    """Strip the characters ``[ l i n k ]`` from both ends (not the word), so
+    "love this pink" becomes "ove this p".  With ``literal`` only whole
+    ``[link]`` markers are removed, wherever they are."""
+    if literal:
+        return F.regexp_replace(text, r"\[link\]", "")
     return F.btrim(text, F.lit(LINK_MARKER_CHARS))
 
 
@@ -57,12 +61,13 @@ def strip_hashtags(text: Column) -> Column:
     return F.regexp_replace(text, HASHTAG_PATTERN, "")
 
 
-def clean_text(text: Column, remove_digits: bool = False) -> Column:
+def clean_text(text: Column, remove_digits: bool = False, literal_link_marker: bool = False) -> Column:
     """The full cleaner: links, link marker, retweets, mentions,
     punctuation, (optionally digits,) hashtags.  Null stays null; case,
-    emoji and repeated spaces are kept."""
+    emoji and repeated spaces are kept.  ``literal_link_marker`` removes only
+    whole ``[link]`` markers instead of trimming those characters."""
     out = strip_urls(text)
-    out = trim_link_marker(out)
+    out = trim_link_marker(out, literal_link_marker)
     out = strip_retweets(out)
     out = strip_mentions(out)
     out = strip_punctuation(out)

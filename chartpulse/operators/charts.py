@@ -122,11 +122,13 @@ def song_appearances(charts: DataFrame, k: int = 10, chart: str = TOP200) -> Dat
     return top_k(counts, "count", ["title", "artist"], k)
 
 
-def number_one_songs(charts: DataFrame, k: int = 20, chart: str = TOP200) -> DataFrame:
-    """Songs by rank-1 rows (one date in several regions counts several times)."""
+def number_one_songs(charts: DataFrame, k: int = 20, chart: str = TOP200,
+                     distinct_days: bool = False) -> DataFrame:
+    """Songs by rank-1 rows (one date in several regions counts several
+    times), or by distinct rank-1 dates with ``distinct_days``."""
     ones = filter_chart(charts, chart).filter(F.col("rank") == 1)
-    counts = ones.groupBy("title", "artist").agg(
-        F.min("rank").alias("rank"), F.count("rank").alias("count"))
+    measure = F.countDistinct("date") if distinct_days else F.count("rank")
+    counts = ones.groupBy("title", "artist").agg(F.min("rank").alias("rank"), measure.alias("count"))
     return top_k(counts, "count", ["title", "artist"], k)
 
 

@@ -173,3 +173,8 @@ def test_chart_questions_holds_every_answer(spark, small_dir):
         assert sorted(r["position"] for r in answer) == list(range(1, len(answer) + 1))
     top = [r["artist"] for r in plans.top_artists_by_entries(spark, small_dir).collect()]
     assert [r["subject"] for r in sorted(by_q["top_artists"], key=lambda r: r["position"])] == top
+
+
+def test_number_ones_by_distinct_days(tiny):
+    got = [(r["title"], r["count"]) for r in ops.number_one_songs(tiny, distinct_days=True).collect()]
+    assert got == [("Alpha", 2), ("Beta", 1)]

@@ -159,3 +159,9 @@ def test_scores_and_summaries_match_reference_sql(spark, odd_dir):
             ("chart_sentiment_join", plans.chart_sentiment_join, plans.CHART_SENTIMENT_JOIN_SQL),
             ("weekly_track_sentiment", post_plans.weekly_track_sentiment, plans.WEEKLY_TRACK_SENTIMENT_SQL)):
         assert not diff(rows_of_spark(fn(spark, odd_dir)), rows_of_duck(con, sql)), name
+
+
+def test_literal_link_marker_mode(spark):
+    df = spark.createDataFrame([("love this pink [link]",), ("[link] in the middle [link] x",)], "t string")
+    got = [r[0] for r in df.select(clean_text(F.col("t"), literal_link_marker=True)).collect()]
+    assert got == ["love this pink ", " in the middle  x"]
