@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartpulse.functions.words import words
-from chartpulse.session import spread
+from chartpulse.session import checkpoint_root, spread
 
 STORED_COLUMNS = ("_id", "track", "artist", "tweet")
 # Track-side tables (one row per track or track word) are broadcast to the
@@ -78,6 +78,10 @@ def match_posts(tracks: DataFrame, corpus: DataFrame) -> DataFrame:
             .withColumn("_aw", words(F.col("artist")))
             .filter((F.size("_tw") > 0) & (F.size("_aw") > 0))
             .select("track", "artist", F.array_union("_tw", "_aw").alias("need")))
+    # One row per track, read three times below: checkpoint it once to the
+    # shared checkpoint folder instead of re-deriving it from the playlists.
+    checkpoint_root(tracks.sparkSession)
+    need = need.checkpoint()
     posts = spread(corpus.select("post_id", "created_at", "author", "text"))
     # One row per (post, distinct word); narrow, straight from the scan.
     post_words = posts.select("post_id", F.explode(words(F.col("text"))).alias("word"))
