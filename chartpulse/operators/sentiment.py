@@ -88,8 +88,9 @@ def load_lexicons(lexicon: DataFrame, names, max_inline_terms: int = MAX_INLINE_
             .filter(F.col("_n") <= max_inline_terms + 1).collect()) if max_inline_terms > 0 else []
     out = {}
     for name in names:
-        rows = [r for r in head if r["lexicon"] == name]
-        table = entries.filter(F.col("lexicon") == name).drop("lexicon")
+        # One entry per term (a repeated term would make map keys collide).
+        rows = list({r["term"]: r for r in head if r["lexicon"] == name}.values())
+        table = entries.filter(F.col("lexicon") == name).drop("lexicon").dropDuplicates(["term"])
         small = max_inline_terms > 0 and len(rows) <= max_inline_terms
         out[name] = Lexicon(name, table, _inline_map(rows) if small else None)
     return out

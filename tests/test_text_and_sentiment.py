@@ -165,3 +165,15 @@ def test_literal_link_marker_mode(spark):
     df = spark.createDataFrame([("love this pink [link]",), ("[link] in the middle [link] x",)], "t string")
     got = [r[0] for r in df.select(clean_text(F.col("t"), literal_link_marker=True)).collect()]
     assert got == ["love this pink ", " in the middle  x"]
+
+
+def test_repeated_lexicon_terms_are_tolerated(spark):
+    # Made-up lexicon with one term listed twice.
+    lex = spark.createDataFrame([("valence", "good", "word", 1.9), ("valence", "good", "word", 1.9),
+                                 ("valence", "bad", "word", -2.5)],
+                                "lexicon string, term string, role string, weight double")
+    df = spark.createDataFrame([("good good bad",)], "processed_text string")
+    for limit in (2000, 0):
+        r = sent.score_valence(df, sent.load_lexicon(lex, "valence", limit)).first()
+        assert r["vader_sentiment_score"] == pytest.approx(ref.valence(
+            "good good bad", {"good": ("word", 1.9), "bad": ("word", -2.5)}), abs=1e-4)
