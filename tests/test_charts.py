@@ -178,3 +178,17 @@ def test_chart_questions_holds_every_answer(spark, small_dir):
 def test_number_ones_by_distinct_days(tiny):
     got = [(r["title"], r["count"]) for r in ops.number_one_songs(tiny, distinct_days=True).collect()]
     assert got == [("Alpha", 2), ("Beta", 1)]
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    base = plans.tables.charts(spark, small_dir)
+    operators = [ops.top_artists, ops.artist_frequencies, ops.number_one_streaks,
+                 ops.song_rank_movement, ops.song_chart_lifetimes, ops.credited_artist_entries,
+                 ops.rank_stream_correlation, ops.region_concentration, ops.viral_to_top200_lead]
+    def rows(df):
+        # Float sums may differ in the last bits with the summation order.
+        return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()),
+                      key=repr)
+    for op in operators:
+        results = [rows(op(base.repartition(n))) for n in (1, 3, 7)]
+        assert results[0] == results[1] == results[2], op.__name__
