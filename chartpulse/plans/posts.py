@@ -6,7 +6,7 @@ per chart track, from the document store (``stored_posts``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartpulse.functions.text import clean_text
@@ -193,6 +193,31 @@ def daily_track_post_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.daily_volume(_matches(spark, base_dir))
 
 
+def track_sentiment_vs_rank_change(spark: SparkSession, base_dir: str,
+                                   region: str = "global") -> DataFrame:
+    """Per playlist track and week: the valence mix of matching corpus posts
+    next to the title's best top200 rank in ``region`` that week and in the
+    title's previous charted week, to see whether audience mood leads or
+    follows chart moves.
+
+    Weeks start on Monday (UTC).  The chart side is one row per (title,
+    week); ``rank_change`` is the previous charted week's best rank minus
+    this week's (positive means up), null when the title did not chart that
+    week or had not charted before."""
+    from chartpulse.operators import charts as chart_ops
+    weekly = weekly_track_sentiment(spark, base_dir)
+    top = chart_ops.filter_chart(tables.charts(spark, base_dir)).filter(F.col("region") == region)
+    ranks = (top.groupBy(F.col("title").alias("track"), ops.week_start(F.col("date")).alias("week"))
+             .agg(F.min("rank").alias("best_rank")))
+    # One row per charted week of a title, so the window per title is small.
+    w = Window.partitionBy("track").orderBy("week")
+    ranks = (ranks.withColumn("prev_week", F.lag("week").over(w))
+             .withColumn("prev_best_rank", F.lag("best_rank").over(w)))
+    return (weekly.join(ranks, ["track", "week"], "left")
+            .select("track", "artist", "week", "posts", "positive_share", "best_rank", "prev_week",
+                    "prev_best_rank", (F.col("prev_best_rank") - F.col("best_rank")).alias("rank_change")))
+
+
 WEEKLY_TRACK_SENTIMENT_SQL_TEMPLATE = """
 WITH s AS ($SCORED)
 SELECT track, artist,

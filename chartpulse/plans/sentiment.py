@@ -123,6 +123,17 @@ WEEKLY_TRACK_SENTIMENT_SQL = WEEKLY_TRACK_SENTIMENT_SQL_TEMPLATE.replace("$SCORE
     "$DOCS", "SELECT row_number() OVER () AS doc, track, artist, created_at, "
     + CLEAN_TEXT_SQL_EXPR.replace("$TEXT", "text") + f" AS t FROM ({MATCHED_POSTS_SQL})"))
 
+TRACK_SENTIMENT_VS_RANK_CHANGE_SQL = f"""
+WITH w AS ({WEEKLY_TRACK_SENTIMENT_SQL}),
+r0 AS (SELECT title AS track, CAST(date_trunc('week', date) AS DATE) AS week, min(rank) AS best_rank
+       FROM chart_entries WHERE chart = 'top200' AND region = 'global' GROUP BY ALL),
+r AS (SELECT *, lag(week) OVER (PARTITION BY track ORDER BY week) AS prev_week,
+             lag(best_rank) OVER (PARTITION BY track ORDER BY week) AS prev_best_rank FROM r0)
+SELECT w.track, w.artist, w.week, w.posts, w.positive_share, r.best_rank, r.prev_week,
+       r.prev_best_rank, r.prev_best_rank - r.best_rank AS rank_change
+FROM w LEFT JOIN r ON r.track = w.track AND r.week = w.week
+"""
+
 _LEXICON_CACHE: dict = {}
 
 

@@ -157,7 +157,9 @@ def test_scores_and_summaries_match_reference_sql(spark, odd_dir):
             ("sentiment_share", plans.sentiment_share, plans.SENTIMENT_SHARE_SQL),
             ("lexicon_label_agreement", plans.lexicon_label_agreement, plans.LEXICON_LABEL_AGREEMENT_SQL),
             ("chart_sentiment_join", plans.chart_sentiment_join, plans.CHART_SENTIMENT_JOIN_SQL),
-            ("weekly_track_sentiment", post_plans.weekly_track_sentiment, plans.WEEKLY_TRACK_SENTIMENT_SQL)):
+            ("weekly_track_sentiment", post_plans.weekly_track_sentiment, plans.WEEKLY_TRACK_SENTIMENT_SQL),
+            ("track_sentiment_vs_rank_change", post_plans.track_sentiment_vs_rank_change,
+             plans.TRACK_SENTIMENT_VS_RANK_CHANGE_SQL)):
         assert not diff(rows_of_spark(fn(spark, odd_dir)), rows_of_duck(con, sql)), name
 
 
