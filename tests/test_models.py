@@ -5,7 +5,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-import reference_rules as ref
+import python_rules as ref
 from chartpulse.operators import classifier as clf
 from chartpulse.operators import evaluation as ev
 from chartpulse.plans import models as plans

@@ -2,7 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
-import reference_rules as ref
+import python_rules as ref
 from chartpulse import schemas
 from chartpulse.operators import playlists as pl
 from chartpulse.operators import posts as ops

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-import reference_rules as ref
+import python_rules as ref
 from chartpulse.functions.labels import sign_label, threshold_label
 from chartpulse.functions.text import clean_text
 from chartpulse.operators import sentiment as sent
