@@ -192,3 +192,10 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     for op in operators:
         results = [rows(op(base.repartition(n))) for n in (1, 3, 7)]
         assert results[0] == results[1] == results[2], op.__name__
+
+
+def test_slice_without_stream_filter_is_a_superset(spark, odd_dir):
+    from collections import Counter
+    strict = Counter(map(tuple, plans.chart_slice(spark, odd_dir).collect()))
+    loose = Counter(map(tuple, plans.chart_slice(spark, odd_dir, streamed_only=False).collect()))
+    assert not strict - loose and sum(loose.values()) >= sum(strict.values())

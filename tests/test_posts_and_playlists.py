@@ -200,3 +200,13 @@ def test_lookup_never_drops_items(spark, small_dir):
     expected = with_track.select(F.greatest(F.size("item.track.artists"), F.lit(1)).alias("n")) \
         .agg(F.sum("n")).first()[0]
     assert pl_plans.catalog_lookup(spark, small_dir).count() == expected
+
+
+def test_catalog_merge_is_idempotent(spark, odd_dir):
+    from chartpulse.operators import catalog as cat_ops
+    once = cat_ops.latest_records(tables.catalog_entries(spark, odd_dir))
+    twice = cat_ops.latest_records(once.drop("fetches"))
+    cols = [c for c in once.columns if c != "fetches"]
+    assert sorted(map(tuple, once.select(cols).collect()), key=repr) == \
+        sorted(map(tuple, twice.select(cols).collect()), key=repr)
+    assert twice.filter("fetches <> 1").count() == 0
