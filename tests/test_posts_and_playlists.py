@@ -210,3 +210,12 @@ def test_catalog_merge_is_idempotent(spark, odd_dir):
     assert sorted(map(tuple, once.select(cols).collect()), key=repr) == \
         sorted(map(tuple, twice.select(cols).collect()), key=repr)
     assert twice.filter("fetches <> 1").count() == 0
+
+
+def test_approximate_authors_within_bound(spark, mid_dir):
+    matches = plans.match_posts_to_tracks(spark, mid_dir)
+    exact = {(r["track"], r["artist"]): r["a"] for r in
+             matches.groupBy("track", "artist").agg(F.countDistinct("author").alias("a")).collect()}
+    for r in plans.approx_distinct_authors_per_track(spark, mid_dir).collect():
+        a = exact[(r["track"], r["artist"])]
+        assert abs(r["authors"] - a) <= max(2, 0.1 * a) and r["authors"] <= r["posts"]
