@@ -33,3 +33,15 @@ def test_scoring_stays_in_the_jvm(spark, small_dir):
 def test_aggregates_are_partial_then_final(spark, small_dir):
     text = plan(charts.song_chart_appearances(spark, small_dir))
     assert text.count("HashAggregate") >= 2 and "partial_count" in text
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_path):
+    import pytest
+    from chartpulse.__main__ import find_job, main
+    assert find_job("number_one_artists") is charts.number_one_artists
+    with pytest.raises(SystemExit):
+        find_job("_items")
+    main(["number_one_artists", small_dir, "--out", str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted(map(tuple, written.collect())) == \
+        sorted(map(tuple, charts.number_one_artists(spark, small_dir).collect()))
