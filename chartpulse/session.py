@@ -54,21 +54,19 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stores and models.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Read from ``spark.checkpoint.dir``, or the context's checkpoint folder.
     A local session without one gets a new temporary folder; a cluster
     session without one is an error, because a machine-local folder would
     not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running jobs that persist data")
-        root = tempfile.mkdtemp(prefix="chartpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="chartpulse-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
