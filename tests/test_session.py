@@ -21,7 +21,8 @@ print("written")
 def test_plain_local_session_can_write(tmp_path):
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     env = {k: v for k, v in os.environ.items() if k != "PYSPARK_SUBMIT_ARGS"}
-    env |= {"PYTHONPATH": root, "TMPDIR": str(tmp_path)}
+    env |= {"PYTHONPATH": root, "TMPDIR": str(tmp_path),
+            "SPARK_CONF_DIR": str(tmp_path)}
     run = subprocess.run([sys.executable, "-c", SCRIPT], env=env, cwd=tmp_path,
                          capture_output=True, text=True, timeout=300)
     assert "written" in run.stdout, run.stderr[-2000:]
