@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartpulse.llm import decontaminate, sharding
+from chartpulse.llm import decontaminate, packing, sharding, simhash, token_files
+from chartpulse.session import work_dir
 from chartpulse.sources.tables import table_path
 
 
@@ -13,6 +16,29 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def _byte_tokenizer() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents grouped by 4-word SimHash fingerprints at most 4 bits apart."""
+    groups = simhash.near_duplicates(_table(spark, base_dir, "documents"), shingle=4, distance=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Document pieces packed into sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, base_dir, "documents"), _byte_tokenizer())
+
+
+def token_id_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The corpus written as binary token files and read back."""
+    manifest = token_files.write_token_files(_table(spark, base_dir, "documents"), _byte_tokenizer(),
+                                             work_dir(spark, "token-files"))
+    return token_files.read_token_files(spark, manifest)
+
+
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents on 24 shards, and where they would lie with one shard more."""
     placed = sharding.shard_documents(_table(spark, base_dir, "documents"),
