@@ -14,12 +14,8 @@ entries; the rules are then one higher-order expression (``transform`` /
 ``aggregate``) evaluated in the JVM.  No Python runs per row, and the same
 expression works on a stream because it is stateless.
 
-Lexicon lookup has two strategies.  A lexicon of at most
-``MAX_INLINE_TERMS`` terms (the normal case: these lexicons have hundreds to
-a few thousand entries) is inlined as a literal map, so scoring needs no
-shuffle at all.  A larger lexicon is joined instead: the distinct texts are
-exploded to tokens, joined with the lexicon, gathered back per text and
-joined to the rows, which scales with the data rather than the driver.
+A lexicon of any size is one row of small maps, split by a hash of the term,
+which is broadcast beside the texts.
 """
 
 from __future__ import annotations
@@ -31,6 +27,7 @@ from pyspark.sql import functions as F
 
 from chartpulse.functions.labels import sign_label, threshold_label
 from chartpulse.functions.text import whitespace_tokens
+from chartpulse.session import checkpoint_root
 
 VALENCE = "valence"
 POLARITY = "polarity"
@@ -46,88 +43,59 @@ CONTRAST_WORD = "but"
 BEFORE_CONTRAST, AFTER_CONTRAST = 0.5, 1.5
 NORMALIZATION_ALPHA = 15.0
 
-# Lexicons up to this many terms are inlined as a literal map.
-MAX_INLINE_TERMS = 2000
+# Maps that a lexicon is split into by a hash of the term, so that looking up
+# a term searches few entries.
+LEXICON_PARTS = 1024
 
 _ENTRY_TYPE = "struct<role:string,weight:double>"
 
 
 @dataclass
 class Lexicon:
-    """One named lexicon: its entries and, when small enough, a literal map."""
+    """One named lexicon as a table of one row, which scoring puts beside every text."""
 
     name: str
-    entries: DataFrame          # term, role, weight
-    inline: Column | None       # map<string, struct<role, weight>> or None
-
-
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _inline_map(rows) -> Column:
-    """A literal map term -> struct(role, weight), written as one SQL
-    expression so that building it costs one call however long the lexicon."""
-    if not rows:
-        return F.create_map().cast(f"map<string,{_ENTRY_TYPE}>")
-    keys = ", ".join(_sql_string(r["term"]) for r in rows)
-    vals = ", ".join(f"named_struct('role', {_sql_string(r['role'])}, 'weight', CAST({float(r['weight'])!r} AS DOUBLE))"
-                     for r in rows)
-    return F.expr(f"map_from_arrays(array({keys}), array({vals}))")
-
-
-def load_lexicons(lexicon: DataFrame, names, max_inline_terms: int = MAX_INLINE_TERMS) -> dict:
-    """Load several named lexicons with one bounded read.
-
-    At most ``max_inline_terms + 1`` rows per lexicon reach the driver; a
-    lexicon larger than that stays a table and scoring joins against it."""
-    entries = lexicon.select("lexicon", F.lower("term").alias("term"), "role", "weight")
-    w = Window.partitionBy("lexicon").orderBy("term")
-    head = (entries.filter(F.col("lexicon").isin(*names))
-            .withColumn("_n", F.row_number().over(w))
-            .filter(F.col("_n") <= max_inline_terms + 1).collect()) if max_inline_terms > 0 else []
-    out = {}
-    for name in names:
-        # One entry per term (a repeated term would make map keys collide).
-        rows = list({r["term"]: r for r in head if r["lexicon"] == name}.values())
-        table = entries.filter(F.col("lexicon") == name).drop("lexicon").dropDuplicates(["term"])
-        small = max_inline_terms > 0 and len(rows) <= max_inline_terms
-        out[name] = Lexicon(name, table, _inline_map(rows) if small else None)
-    return out
+    table: DataFrame            # _lexicon: array of map<term, struct<role, weight>>
 
 
-def load_lexicon(lexicon: DataFrame, name: str, max_inline_terms: int = MAX_INLINE_TERMS) -> Lexicon:
-    """Select one lexicon and decide how it will be looked up (see
-    ``load_lexicons``)."""
-    return load_lexicons(lexicon, [name], max_inline_terms)[name]
+def _part(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(LEXICON_PARTS)).cast("int")
 
 
-# --- aligned lexicon entries ----------------------------------------------
+def load_lexicon(lexicon: DataFrame, name: str) -> Lexicon:
+    """All entries of one lexicon, whatever their number.
+
+    Terms are compared in lower case; of repeated terms the greatest entry
+    (by role, then weight) counts."""
+    entries = (lexicon.filter((F.col("lexicon") == name) & F.col("term").isNotNull())
+               .groupBy(F.lower("term").alias("term")).agg(F.max(F.struct("role", "weight")).alias("entry")))
+    parts = entries.groupBy(_part(F.col("term")).alias("part")).agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "entry"))).alias("terms"))
+    row = parts.agg(F.map_from_entries(F.collect_list(F.struct("part", "terms"))).alias("parts"))
+    nothing = F.create_map().cast(f"map<string,{_ENTRY_TYPE}>")
+    table = row.select(F.transform(F.sequence(F.lit(0), F.lit(LEXICON_PARTS - 1)),
+                                   lambda i: F.coalesce(F.try_element_at("parts", i), nothing)).alias("_lexicon"))
+    checkpoint_root(lexicon.sparkSession)  # makes sure that there is a checkpoint folder
+    return Lexicon(name, table.checkpoint())
 
-def _inline_entries(tokens: Column, lex: Column, lower_tokens: bool) -> Column:
-    def look(t):
-        return F.try_element_at(lex, t if lower_tokens else F.lower(t))
-    return F.transform(tokens, look)
 
+def load_lexicons(lexicon: DataFrame, names) -> dict:
+    return {name: load_lexicon(lexicon, name) for name in names}
+
+
+# --- aligned lexicon entries ----------------------------------------------
 
 def _with_entries(df: DataFrame, text_col: str, lexicon: Lexicon, tokens_of, lower_tokens: bool,
                   entries_col: str) -> DataFrame:
-    """Add an array of lexicon entries aligned with ``tokens_of(text)``."""
-    if lexicon.inline is not None:
-        return df.withColumn(entries_col, _inline_entries(tokens_of(F.col(text_col)),
-                                                          lexicon.inline, lower_tokens))
-    # Join strategy: one row per (distinct text, token position).
-    texts = df.select(F.col(text_col).alias("_text")).filter(F.col("_text").isNotNull()).distinct()
-    exploded = texts.select("_text", F.posexplode(tokens_of(F.col("_text"))).alias("_pos", "_tok"))
-    key = F.col("_tok") if lower_tokens else F.lower("_tok")
-    joined = exploded.join(lexicon.entries, key == F.col("term"), "left")
-    gathered = (joined.groupBy("_text")
-                .agg(F.array_sort(F.collect_list(F.struct(
-                    "_pos", F.struct("role", "weight").alias("_e")))).alias("_pe")))
-    aligned = gathered.select("_text", F.transform("_pe", lambda x: x["_e"]).alias(entries_col))
-    return (df.join(aligned, F.col(text_col).eqNullSafe(F.col("_text")), "left").drop("_text")
-            .withColumn(entries_col, F.when(F.col(text_col).isNotNull(), F.coalesce(
-                F.col(entries_col), F.array().cast(f"array<{_ENTRY_TYPE}>")))))
+    """Add an array of lexicon entries aligned with ``tokens_of(text)``.
+
+    The lexicon is one broadcast row, so neither a batch nor a stream is
+    shuffled for the lookup."""
+    def look(token):
+        term = token if lower_tokens else F.lower(token)
+        return F.try_element_at(F.get("_lexicon", _part(term)), term)
+    return (df.crossJoin(F.broadcast(lexicon.table))
+            .withColumn(entries_col, F.transform(tokens_of(F.col(text_col)), look)).drop("_lexicon"))
 
 
 # --- valence ----------------------------------------------------------------

@@ -86,18 +86,19 @@ def test_rules_on_invented_texts(spark):
         assert r["textblob_sentiment_score"] == pytest.approx(ref.polarity(r["processed_text"], pd_))
 
 
-def test_join_lookup_equals_inline_lookup(spark, mid_dir):
-    lex = tables.sentiment_lexicon(spark, mid_dir)
-    posts = (tables.stored_posts(spark, mid_dir).filter(F.col("tweet").isNotNull())
-             .withColumn("processed_text", clean_text(F.col("tweet"))))
-    inline = (sent.score_polarity(sent.score_valence(posts, sent.load_lexicon(lex, "valence")),
-                                  sent.load_lexicon(lex, "polarity")))
-    joined = (sent.score_polarity(sent.score_valence(posts, sent.load_lexicon(lex, "valence", 0)),
-                                  sent.load_lexicon(lex, "polarity", 0)))
-    cols = ["_id", "vader_sentiment_score", "textblob_sentiment_score"]
-    assert sorted(map(tuple, inline.select(cols).collect())) == sorted(map(tuple, joined.select(cols).collect()))
-    plan = inline._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "Exchange" not in plan
+def test_large_lexicon_keeps_every_term(spark):
+    # Made-up lexicon of 8,000 terms; "zebra" sorts last, and case variants repeat.
+    rows = [("valence", f"{w}{i}", "word", 0.5) for i in range(4000) for w in ("term", "TERM")]
+    lex = spark.createDataFrame([*rows, ("valence", "zebra", "word", 3.0)], "lexicon string, term string, role string, weight double")
+    scored = sent.score_valence(spark.createDataFrame([("a Zebra",)], "processed_text string"), sent.load_lexicon(lex, "valence"))
+    assert scored.first()["vader_sentiment_score"] == pytest.approx(0.6124, abs=1e-4)
+
+
+def test_lexicon_lookup_moves_no_text(spark, mid_dir):
+    posts = tables.stored_posts(spark, mid_dir).withColumn("processed_text", clean_text(F.col("tweet")))
+    scored = sent.score_valence(posts, sent.load_lexicon(tables.sentiment_lexicon(spark, mid_dir), "valence"))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "SortMergeJoin" not in plan
 
 
 def test_shares_sum_to_100_and_round_half_even(spark, mid_dir):
@@ -175,7 +176,6 @@ def test_repeated_lexicon_terms_are_tolerated(spark):
                                  ("valence", "bad", "word", -2.5)],
                                 "lexicon string, term string, role string, weight double")
     df = spark.createDataFrame([("good good bad",)], "processed_text string")
-    for limit in (2000, 0):
-        r = sent.score_valence(df, sent.load_lexicon(lex, "valence", limit)).first()
-        assert r["vader_sentiment_score"] == pytest.approx(ref.valence(
-            "good good bad", {"good": ("word", 1.9), "bad": ("word", -2.5)}), abs=1e-4)
+    r = sent.score_valence(df, sent.load_lexicon(lex, "valence")).first()
+    assert r["vader_sentiment_score"] == pytest.approx(ref.valence(
+        "good good bad", {"good": ("word", 1.9), "bad": ("word", -2.5)}), abs=1e-4)
