@@ -7,7 +7,9 @@ in a partial + final aggregate, without sorting whole groups.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,41 +45,36 @@ def _term_condition(term: str) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def search_catalog(catalog: DataFrame, terms: Sequence[str] | Mapping[str, str] | str,
+def search_catalog(catalog: DataFrame, terms: Sequence[str] | str,
                    op: str | None = None, other: str | None = None,
                    kind: str = "artist") -> DataFrame:
     """Search one kind of entity among the current catalog records.
 
     All ``terms`` must match.  ``op`` ``OR`` (any case) adds the records
     matching ``other``; ``NOT`` removes them; any other operator is ignored.
-    ``terms`` may also be a mapping of field to value, as ``{"genre": "pop"}``.
     """
     if isinstance(terms, str):
         terms = [terms]
-    elif isinstance(terms, Mapping):
-        terms = [f"{k}:{v}" for k, v in terms.items()]
     current = latest_records(catalog).filter(F.col("kind") == kind)
-    cond = F.lit(True)
-    for t in terms:
-        cond = cond & _term_condition(t)
-    if op is not None and other is not None:
-        if op.lower() == "or":
-            cond = cond | _term_condition(other)
-        elif op.lower() == "not":
-            cond = cond & ~_term_condition(other)
-    return current.filter(cond).select("id", "kind", "name")
+    matches = reduce(and_, map(_term_condition, terms), F.lit(True))
+    combine = {"or": lambda extra: matches | extra, "not": lambda extra: matches & ~extra}.get((op or "").lower())
+    if combine and other is not None:
+        matches = combine(_term_condition(other))
+    return current.filter(matches).select("id", "kind", "name")
 
 
 def lookup_albums(items: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach the current album record to every item with a track; a failed
     lookup leaves the catalog fields null (left join, no item dropped)."""
     albums = (items.filter(F.col("item.track").isNotNull())
-              .select("snapshot_id", "position", F.col("item.track.album.id").alias("album_id")))
+              .select("snapshot_id", "position", F.col("item.track.album.id").alias("album_id"),
+                      F.col("item.track.album.name").alias("album_name"))
+              .dropDuplicates(["snapshot_id", "position"]))
     current = latest_records(catalog, kind="album").select(
         F.col("id").alias("album_id"), F.col("name").alias("catalog_name"), "popularity",
         "release_date")
     return albums.join(current, "album_id", "left").select(
-        "snapshot_id", "position", "album_id", "catalog_name", "popularity", "release_date")
+        "snapshot_id", "position", "album_id", "album_name", "catalog_name", "release_date", "popularity")
 
 
 def lookup_artists(items: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -92,7 +89,8 @@ def lookup_artists(items: DataFrame, catalog: DataFrame) -> DataFrame:
             .select("snapshot_id", "position",
                     F.posexplode_outer("item.track.artists").alias("artist_pos", "a"))
             .select("snapshot_id", "position", "artist_pos",
-                    F.col("a.id").alias("artist_id"), F.col("a.name").alias("artist_name")))
+                    F.col("a.id").alias("artist_id"), F.col("a.name").alias("artist_name"))
+            .dropDuplicates(["snapshot_id", "position", "artist_pos"]))
     current = latest_records(catalog, kind="artist").select(
         F.col("id").alias("artist_id"), F.col("name").alias("catalog_name"),
         "followers", "popularity", "genres")

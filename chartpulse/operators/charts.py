@@ -396,29 +396,21 @@ def invalid_reason(charts: DataFrame) -> Column:
 def ingest_charts(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Validate raw chart rows and (re)write the typed chart table.
 
-    One pass over the raw rows writes both outputs, partitioned by
-    ``status`` (``valid`` / ``quarantine``), chart and year: the chart table
-    is ``<out_dir>/status=valid`` (later queries on one chart or year prune
-    whole folders) and invalid rows with their ``reason`` are
-    ``<out_dir>/status=quarantine``.  The write replaces earlier output, so
-    a rerun never duplicates rows.  Returns both tables read back.
+    The chart table is ``<out_dir>/status=valid``, partitioned by chart and
+    year so that queries on one of them read only its folders.  Invalid rows
+    with their ``reason`` are ``<out_dir>/status=quarantine``, where every
+    column keeps the text that it came with.  The write replaces earlier
+    output, so a rerun never duplicates rows.  Returns both tables read back.
     """
-    reason = invalid_reason(raw)
-    checked = raw.withColumns({
-        "reason": reason,
-        "status": F.when(reason.isNull(), "valid").otherwise("quarantine"),
-        "year": F.year("date")})
-    checked.write.mode("overwrite").partitionBy("status", "chart", "year").parquet(out_dir)
+    checked = raw.withColumns({"reason": invalid_reason(raw), "year": F.year("date")})
+    (checked.filter("reason is null").drop("reason").write.mode("overwrite").partitionBy("chart", "year")
+     .parquet(f"{out_dir}/status=valid"))
+    checked.filter("reason is not null").write.mode("overwrite").parquet(f"{out_dir}/status=quarantine")
     spark = raw.sparkSession
     columns = ["title", "rank", "date", "artist", "region", "chart", "streams", "url"]
 
     def part(status: str, extra: list[str]) -> DataFrame:
-        path = f"{out_dir}/status={status}"
-        if path_exists(spark, path):
-            df = spark.read.parquet(path)
-        else:  # nothing of this status was written
-            df = spark.createDataFrame([], raw.schema).withColumns(
-                {"reason": F.lit(None).cast("string"), "year": F.lit(None).cast("int")})
-        return df.select(*columns, *extra, F.col("year").cast("int").alias("year"))
+        schema = checked.select(*columns, *extra, "year").schema
+        return spark.read.schema(schema).parquet(f"{out_dir}/status={status}").select(*schema.names)
 
     return part("valid", []), part("quarantine", ["reason"])

@@ -1,9 +1,8 @@
 """Playlist snapshots: flattening, latest snapshots and changes.
 
 A snapshot is one landed API response holding ``tracks.items``; the same
-response may land twice, so rows are first reduced to one per
-``snapshot_id``.  Flattening uses ``posexplode`` and nested-field access,
-which Spark prunes down to the fields actually read.
+response may land twice.  Flattening picks the fields it returns first, so
+that only those are read, and then keeps one row for each item.
 """
 
 from __future__ import annotations
@@ -12,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot id (copies of a landed response are identical)."""
-    return snapshots.dropDuplicates(["snapshot_id"])
+def _once(items: DataFrame) -> DataFrame:
+    """One row per item (copies of a landed response are identical)."""
+    return items.dropDuplicates(["snapshot_id", "position"])
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -24,7 +23,7 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     keys = (snapshots.groupBy("playlist_id")
             .agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("_m"))
             .select(F.col("_m.snapshot_id").alias("snapshot_id")))
-    return distinct_snapshots(snapshots.join(keys, "snapshot_id", "left_semi"))
+    return snapshots.join(keys, "snapshot_id", "left_semi")
 
 
 def playlist_items(snapshots: DataFrame) -> DataFrame:
@@ -36,14 +35,14 @@ def playlist_items(snapshots: DataFrame) -> DataFrame:
 
 def primary_artists(items: DataFrame) -> DataFrame:
     """Track title and first listed artist per item with a track."""
-    return (items.filter(F.col("item.track").isNotNull())
-            .select("snapshot_id", "position", F.col("item.track.name").alias("track"),
-                    F.get(F.col("item.track.artists"), 0)["name"].alias("artist")))
+    return _once(items.filter(F.col("item.track").isNotNull())
+                 .select("snapshot_id", "position", F.col("item.track.name").alias("track"),
+                         F.get(F.col("item.track.artists.name"), 0).alias("artist")))
 
 
 def track_names(items: DataFrame) -> DataFrame:
-    return items.select("playlist_id", "snapshot_id", "position",
-                        F.col("item.track.name").alias("track"))
+    return _once(items.select("playlist_id", "snapshot_id", "position",
+                              F.col("item.track.name").alias("track")))
 
 
 def search_tracks(items: DataFrame) -> DataFrame:
@@ -63,7 +62,8 @@ def parse_utc_timestamp(text: Column) -> Column:
     normalised = (F.when(date_only, F.concat(text, F.lit("T00:00:00Z")))
                   .when(no_zone, F.concat(text, F.lit("Z")))
                   .otherwise(text))
-    return normalised.try_cast("timestamp")
+    # A time alone would be read as one of today.
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}"), normalised.try_cast("timestamp"))
 
 
 def flatten_items(items: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def flatten_items(items: DataFrame) -> DataFrame:
     fields lifted out and the artist names as an array."""
     t = F.col("item.track")
     names = F.transform(t["artists"], lambda a: a["name"])
-    return items.select(
+    return _once(items.select(
         "snapshot_id", "playlist_id", "fetched_at", "position",
         parse_utc_timestamp(F.col("item.added_at")).alias("added_at"),
         F.col("item.added_by.id").alias("added_by"),
@@ -80,7 +80,7 @@ def flatten_items(items: DataFrame) -> DataFrame:
         F.get(names, 0).alias("first_artist"), names.alias("artist_names"),
         t["popularity"].alias("popularity"), t["duration_ms"].alias("duration_ms"),
         t["explicit"].alias("explicit"), F.col("item.is_local").alias("is_local"),
-        t["type"].alias("item_type"))
+        t["type"].alias("item_type")))
 
 
 def ingest_counts(snapshots: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def track_changes(snapshots: DataFrame) -> DataFrame:
                  Window.partitionBy("playlist_id").orderBy("fetched_at", "snapshot_id")))
              .filter(F.col("prev_snapshot_id").isNotNull())
              .select("playlist_id", "snapshot_id", "prev_snapshot_id"))
-    sets = (playlist_items(distinct_snapshots(snapshots))
+    sets = (playlist_items(snapshots)
             .select("snapshot_id", F.col("item.track.id").alias("track_id"))
             .filter(F.col("track_id").isNotNull()).distinct())
     now = sets.join(order.select("snapshot_id"), "snapshot_id", "left_semi").withColumn("_now", F.lit(True))
@@ -129,11 +129,11 @@ def track_changes(snapshots: DataFrame) -> DataFrame:
 
 def export_rows(items: DataFrame) -> DataFrame:
     """Playlist items as all-text columns, nested values as JSON."""
-    return items.select(
+    return _once(items.select(
         F.col("snapshot_id").cast("string").alias("snapshot_id"),
         F.col("position").cast("string").alias("position"),
         F.col("item.added_at").alias("added_at"),
         F.to_json("item.added_by").alias("added_by"),
         F.col("item.is_local").cast("string").alias("is_local"),
         F.col("item.primary_color").alias("primary_color"),
-        F.to_json("item.track").alias("track"))
+        F.to_json("item.track").alias("track")))

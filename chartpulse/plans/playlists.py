@@ -7,6 +7,8 @@ deduplicate, compare and enrich them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartpulse.operators import catalog as cat_ops
@@ -14,6 +16,8 @@ from chartpulse.operators import playlists as pl
 from chartpulse.session import work_dir
 from chartpulse.sources import files, tables
 
+logger = logging.getLogger(__name__)
+
 # The latest fetch of every catalog id (whole row), with its number of fetches.
 LATEST_CATALOG_SQL = """
 SELECT * EXCLUDE (rn) FROM (
@@ -38,7 +42,7 @@ EXPORT_COLUMNS = ("snapshot_id", "position", "added_at", "added_by", "is_local",
 
 
 def _items(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pl.playlist_items(pl.distinct_snapshots(tables.playlist_snapshots(spark, base_dir)))
+    return pl.playlist_items(tables.playlist_snapshots(spark, base_dir))
 
 
 def primary_artists(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,6 +139,20 @@ WHERE NOT EXISTS (
 """
 
 
+def album_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every playlist item with a track, with its album's current catalog record."""
+    return cat_ops.lookup_albums(_items(spark, base_dir), tables.catalog_entries(spark, base_dir))
+
+
+ALBUM_LOOKUP_SQL = f"""
+WITH items AS ({PLAYLIST_ITEMS_SQL}), cur AS ({LATEST_CATALOG_SQL})
+SELECT snapshot_id, position, item.track.album.id AS album_id, item.track.album.name AS album_name,
+       c.name AS catalog_name, c.release_date, c.popularity
+FROM items LEFT JOIN (SELECT * FROM cur WHERE kind = 'album') c ON c.id = item.track.album.id
+WHERE item.track IS NOT NULL
+"""
+
+
 def playlist_items_csv_export(spark: SparkSession, base_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Export every playlist item as header CSV (nested fields as JSON text)
@@ -166,9 +184,10 @@ def playlist_landing(spark: SparkSession, base_dir: str, store_dir: str | None =
 
     Snapshots already in the store are skipped, so landing the same
     responses again appends nothing.  Returns the flattened items of this
-    landing; the number of appended rows is logged by the write."""
+    landing and logs how many were stored."""
     store = f"{store_dir or work_dir(spark, 'playlist_landing')}/chart_items"
-    flat, _ = land_playlists(spark, tables.playlist_snapshots(spark, base_dir), store)
+    flat, stored = land_playlists(spark, tables.playlist_snapshots(spark, base_dir), store)
+    logger.info("stored %d playlist items", stored)
     return flat
 
 
@@ -193,5 +212,5 @@ FROM items
 def land_playlists(spark: SparkSession, snapshots: DataFrame, store_path: str) -> tuple[DataFrame, int]:
     """Land snapshots into the items store; return the flattened rows and how
     many rows were appended (0 for snapshots landed before)."""
-    flat = pl.flatten_items(pl.playlist_items(pl.distinct_snapshots(snapshots)))
+    flat = pl.flatten_items(pl.playlist_items(snapshots))
     return flat, files.append_new(flat, store_path, ["snapshot_id"])

@@ -59,8 +59,7 @@ FROM stored_posts
 
 
 def _all_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
-    snaps = pl.distinct_snapshots(tables.playlist_snapshots(spark, base_dir))
-    return pl.search_tracks(pl.playlist_items(snaps))
+    return pl.search_tracks(pl.playlist_items(tables.playlist_snapshots(spark, base_dir)))
 
 
 def _latest_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,14 +160,14 @@ def post_publish(spark: SparkSession, base_dir: str, track: str | None = HOT_TRA
 
 def post_collection(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Collect the 30 newest matching posts for every track of each
-    playlist's latest snapshot and append them to the stored-posts store."""
+    playlist's latest snapshot and append those not yet in the stored-posts store."""
     matches = ops.match_posts(_latest_tracks(spark, base_dir), tables.post_corpus(spark, base_dir))
     kept = ops.cap_posts(matches, n=30, group=("track", "artist"),
                          order=(F.col("created_at").desc(), F.col("post_id").desc()))
     out = kept.select("track", "artist", "search", "post_id", "created_at",
                       F.col("text").alias("tweet"))
     store = f"{store_dir or work_dir(spark, 'post_collection')}/stored_posts"
-    files.append_records(out, store)
+    files.append_new(out, store, ["track", "artist", "post_id"])
     return spark.read.parquet(store)
 
 

@@ -44,7 +44,10 @@ def signature(spark: SparkSession, path: str) -> str:
 
 # --- raw landings ----------------------------------------------------------
 
-RAW_CHART_CSV = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.CHART_ENTRIES])
+def _read_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool) -> DataFrame:
+    """The named columns of a header CSV as text, in any order; missing ones are null."""
+    raw = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"').csv(path)
+    return raw.select(*[F.col(f"`{c}`") if c in raw.columns else F.lit(None).cast("string").alias(c) for c in columns])
 
 
 def read_collection(spark: SparkSession, path: str, schema, fmt: str = "parquet",
@@ -66,18 +69,17 @@ def normalize_charts(raw: DataFrame) -> DataFrame:
                             "streams": as_long("streams")})
 
 
-def read_charts_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a header CSV of chart rows as text (no inference) and type it."""
-    raw = spark.read.schema(RAW_CHART_CSV).option("header", True).option("multiLine", True) \
-        .option("escape", '"').csv(path)
-    return normalize_charts(raw).select(*[f.name for f in schemas.CHART_ENTRIES])
+def read_charts_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a header CSV of chart rows by column name and type it.
+
+    ``multi_line`` allows line breaks inside quotes, but gives each file to one task."""
+    return normalize_charts(_read_csv(spark, path, [f.name for f in schemas.CHART_ENTRIES], multi_line))
 
 
 def read_labelled_csv(spark: SparkSession, path: str, text_col: str = "Tweet",
                       label_col: str = "Sentiment") -> DataFrame:
     """Read a labelled-posts CSV (quoted, multi-line text) as ``tweet, sentiment``."""
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("inferSchema", False).csv(path))
+    raw = _read_csv(spark, path, [text_col, label_col], multi_line=True)
     return raw.select(F.col(text_col).alias("tweet"), F.col(label_col).alias("sentiment"))
 
 

@@ -27,6 +27,7 @@ PLAYLIST_QUERIES = [
     ("catalog_lookup", pl_plans.CATALOG_LOOKUP_SQL),
     ("playlist_track_changes", pl_plans.PLAYLIST_TRACK_CHANGES_SQL),
     ("catalog_search", pl_plans.CATALOG_SEARCH_SQL),
+    ("album_lookup", pl_plans.ALBUM_LOOKUP_SQL),
     ("catalog_latest", pl_plans.CATALOG_LATEST_SQL),
     ("ingested_item_count", pl_plans.INGESTED_ITEM_COUNT_SQL),
     ("playlist_landing", pl_plans.PLAYLIST_LANDING_SQL),
@@ -156,7 +157,7 @@ def test_added_at_parsing(spark):
 
 def test_csv_export_reads_back(spark, small_dir, tmp_path):
     out = pl_plans.playlist_items_csv_export(spark, small_dir, out_dir=str(tmp_path / "a"))
-    items = pl.playlist_items(pl.distinct_snapshots(tables.playlist_snapshots(spark, small_dir)))
+    items = pl.playlist_items(tables.playlist_snapshots(spark, small_dir).dropDuplicates(["snapshot_id"]))
     assert out.count() == items.count()
     # Invented text with delimiters, quotes, line breaks and edge spaces.
     tricky = spark.createDataFrame([("1", "0", ' a,"b"\nc ', None, "true", "", '{"x": 1}')],
@@ -195,13 +196,31 @@ def test_landing_is_idempotent(spark, small_dir, tmp_path):
 
 
 def test_lookup_never_drops_items(spark, small_dir):
-    items = pl.playlist_items(pl.distinct_snapshots(tables.playlist_snapshots(spark, small_dir)))
+    items = pl.playlist_items(tables.playlist_snapshots(spark, small_dir).dropDuplicates(["snapshot_id"]))
     with_track = items.filter(F.col("item.track").isNotNull())
     expected = with_track.select(F.greatest(F.size("item.track.artists"), F.lit(1)).alias("n")) \
         .agg(F.sum("n")).first()[0]
     assert pl_plans.catalog_lookup(spark, small_dir).count() == expected
 
 
+def test_added_at_needs_a_date(spark):
+    texts = spark.createDataFrame([("12:30",), ("2021-03-04",), ("2021-03-04T05:06:07Z",), ("soon",)], "t string")
+    got = [r[0] for r in texts.select(pl.parse_utc_timestamp(F.col("t")).isNotNull()).collect()]
+    assert got == [False, True, True, False]
+
+
+def test_collecting_twice_stores_posts_once(spark, small_dir, tmp_path):
+    first = plans.post_collection(spark, small_dir, str(tmp_path)).count()
+    assert plans.post_collection(spark, small_dir, str(tmp_path)).count() == first > 0
+
+
+def test_chart_csv_is_read_by_name(spark, tmp_path):
+    from chartpulse.sources.files import read_charts_csv
+    (tmp_path / "c.csv").write_text("url,extra,region,title,rank\nu/1,x,US,\"A, b\",3.0\n")
+    row = read_charts_csv(spark, str(tmp_path / "c.csv")).first()
+    assert (row["url"], row["region"], row["title"], row["rank"], row["streams"]) == ("u/1", "US", "A, b", 3, None)
+
+
 def test_catalog_merge_is_idempotent(spark, odd_dir):
     from chartpulse.operators import catalog as cat_ops
     once = cat_ops.latest_records(tables.catalog_entries(spark, odd_dir))
