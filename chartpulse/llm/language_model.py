@@ -14,6 +14,7 @@ all of its words.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,6 +32,7 @@ _SEQUENCE = 64
 STARTING_TEXTS, STARTING_BYTES = 600, 20_000
 _STARTING_PASSES, _PASSES = 12, 2
 _BLOCK_BYTES = 6 << 20
+_HASHED_BYTES = 2 << 20
 _END = np.uint64(1)
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
@@ -50,6 +52,13 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
     Words are runs of bytes between white space, with A-Z in lower case.
     """
+    # A few MB at a time: the sums below take some fifty times the text's size.
+    batch = np.cumsum([len(t) for t in texts]) // _HASHED_BYTES
+    found = [_hashes_of(texts[a:b]) for a, b in itertools.pairwise([0, *(np.flatnonzero(np.diff(batch)) + 1), len(texts)])]
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def _hashes_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(b" ".join([*texts, b""]), dtype=np.uint8)
     space = _SPACE[raw]
     edges = np.diff(np.concatenate(([1], space, [1])).astype(np.int8))
