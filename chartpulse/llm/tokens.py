@@ -13,8 +13,9 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-# Distinct segments that a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+# Distinct segments that a worker gathers before it forgets those not used since the last time.
+REMEMBERED = 700_000
+_MARKS = ".,;:!?"
 _CUT = "\x00"
 
 
@@ -25,11 +26,25 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, segments: list[str]) -> dict[str, bytes]:
         found = self.tokenizer.encode_batch_fast(segments, add_special_tokens=False)
         return {s: np.array(e.ids, dtype="<u4").tobytes() for s, e in zip(segments, found)}
 
+    def _recall(self, segments: set[str]) -> set[str]:
+        """Take what was known before into ``known``; return the rest."""
+        found = {s: self.older[s] for s in segments if s in self.older}
+        self.known.update(found)
+        return segments - found.keys()
+
+    def _learn(self, segments: set[str]) -> None:
+        """A mark after a letter is a token of its own, so words are encoded once for all marks."""
+        marked = {s: s[:-1] for s in segments if s[-1] in _MARKS and len(s) > 2 and s[-2] < "\u0250" and s[-2].isalpha()}
+        plain = (segments - marked.keys()) | set(_MARKS) | set(marked.values())
+        self.known.update(self._ids(list(self._recall({s for s in plain if s not in self.known}))))
+        self.known.update({s: self.known[word] + self.known[s[-1]] for s, word in marked.items()})
+
     @staticmethod
     def _odd(segment: str) -> bool:
         """Whether white space may touch white space at an end of the segment."""
@@ -49,18 +64,18 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, the same as when it is encoded in one piece."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         known = self.known
         cut = [[text] if _CUT in text else text.replace(" ", _CUT + " ").replace("\n", _CUT + "\n").split(_CUT)
                for text in texts]
-        new = {s for segments in cut for s in segments if s not in known}
+        new = self._recall({s for segments in cut for s in segments if s not in known})
         odd = {s for s in new if self._odd(s)}
         if odd:  # never remembered, so that they are noticed each time
             cut = [segments if odd.isdisjoint(segments) else self._joined(segments) for segments in cut]
             new = {s for segments in cut for s in segments if s not in known}
             odd = {s for s in new if self._odd(s)}
         passing = self._ids(list(odd))
-        known.update(self._ids(list(new - odd)))
+        self._learn(new - odd)
         return [np.frombuffer(b"".join([known[s] if s in known else passing[s] for s in segments] if passing
                                        else [known[s] for s in segments]), dtype="<u4") for segments in cut]
 
