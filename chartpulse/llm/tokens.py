@@ -66,18 +66,29 @@ class TextEncoder:
         if len(self.known) > REMEMBERED:
             self.older, self.known = self.known, {}
         known = self.known
-        cut = [[text] if _CUT in text else text.replace(" ", _CUT + " ").replace("\n", _CUT + "\n").split(_CUT)
-               for text in texts]
-        new = self._recall({s for segments in cut for s in segments if s not in known})
+
+        def looked_up(segments: list[str]) -> list:
+            """The ids of each segment; the segment itself where they aren't known."""
+            return list(map(known.get, segments, segments))
+
+        def unknown(values: list[list]) -> set[str]:
+            return self._recall({v for found in values for v in found if type(v) is str})
+
+        values = [looked_up([text] if _CUT in text else text.replace(" ", _CUT + " ").replace("\n", _CUT + "\n").split(_CUT))
+                  for text in texts]
+        new = unknown(values)
         odd = {s for s in new if self._odd(s)}
         if odd:  # never remembered, so that they are noticed each time
-            cut = [segments if odd.isdisjoint(segments) else self._joined(segments) for segments in cut]
-            new = {s for segments in cut for s in segments if s not in known}
+            for i, found in enumerate(values):
+                if any(type(v) is str and v in odd for v in found) and _CUT not in texts[i]:
+                    cut = texts[i].replace(" ", _CUT + " ").replace("\n", _CUT + "\n").split(_CUT)
+                    values[i] = looked_up(self._joined(cut))
+            new = unknown(values)
             odd = {s for s in new if self._odd(s)}
         passing = self._ids(list(odd))
         self._learn(new - odd)
-        return [np.frombuffer(b"".join([known[s] if s in known else passing[s] for s in segments] if passing
-                                       else [known[s] for s in segments]), dtype="<u4") for segments in cut]
+        return [np.frombuffer(b"".join([v if type(v) is bytes else known[v] if v in known else passing[v] for v in found]), dtype="<u4")
+                for found in values]
 
 
 _encoders: dict[int, TextEncoder] = {}
