@@ -20,10 +20,9 @@ from chartpulse.functions.words import words
 from chartpulse.session import checkpoint_root, spread
 
 STORED_COLUMNS = ("_id", "track", "artist", "tweet")
-# Track-side tables (one row per track or track word) are broadcast to the
-# post side when there are at most this many tracks; beyond it the joins
-# shuffle both sides instead.
-MAX_BROADCAST_TRACKS = 1_000_000
+# The track side of the joins is broadcast up to this many bytes of titles,
+# artists and their words; beyond it the joins shuffle both sides instead.
+BROADCAST_BYTES = 64 << 20
 
 
 def filter_track(posts: DataFrame, track: str) -> DataFrame:
@@ -70,7 +69,8 @@ def match_posts(tracks: DataFrame, corpus: DataFrame) -> DataFrame:
     """Tag every post naming a track's title and artist with that track.
 
     ``tracks`` has ``track, artist``; ``corpus`` has ``post_id, created_at,
-    author, text``.  Re-delivered posts (same ``post_id``) count once.
+    author, text``.  Re-delivered posts (same ``post_id``) count once.  With
+    a track side of broadcast size, only matches are ever shuffled.
     Returns ``track, artist, post_id, search, created_at, author, text``.
     """
     need = (tracks.select("track", "artist").distinct()
@@ -78,7 +78,7 @@ def match_posts(tracks: DataFrame, corpus: DataFrame) -> DataFrame:
             .withColumn("_aw", words(F.col("artist")))
             .filter((F.size("_tw") > 0) & (F.size("_aw") > 0))
             .select("track", "artist", F.array_union("_tw", "_aw").alias("need")))
-    # One row per track, read three times below: checkpoint it once to the
+    # One row per track, read several times below: checkpoint it once to the
     # shared checkpoint folder instead of re-deriving it from the playlists.
     checkpoint_root(tracks.sparkSession)
     need = need.checkpoint()
@@ -86,9 +86,8 @@ def match_posts(tracks: DataFrame, corpus: DataFrame) -> DataFrame:
     # One row per (post, distinct word); narrow, straight from the scan.
     post_words = posts.select("post_id", F.explode(words(F.col("text"))).alias("word"))
 
-    # The track side is small next to the posts; broadcast it once its size
-    # is known to be bounded, so the post side is never shuffled for it.
-    small = need.count() <= MAX_BROADCAST_TRACKS
+    text_bytes = F.octet_length("track") + F.octet_length("artist") + F.octet_length(F.array_join("need", " "))
+    small = (need.agg(F.sum(text_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
     def track_side(df):
         return F.broadcast(df) if small else df
@@ -102,18 +101,20 @@ def match_posts(tracks: DataFrame, corpus: DataFrame) -> DataFrame:
                .groupBy("track", "artist")
                .agg(F.min_by("word", F.struct(F.coalesce("freq", F.lit(0)), "word")).alias("anchor"))
                .join(need, ["track", "artist"]))
-    anchors = track_side(anchors)
-    candidates = (post_words.join(anchors, post_words["word"] == anchors["anchor"])
-                  .select("post_id", "track", "artist", "need"))
-    # Check the remaining words against the post itself.  Re-delivered copies
-    # of a post are identical rows, so a distinct over the (small) matches
-    # counts each post once without deduplicating the whole corpus.
     with_words = posts.withColumn("_pw", words(F.col("text")))
-    matched = (candidates.join(with_words, "post_id")
-               .filter(F.size(F.array_except("need", "_pw")) == 0))
-    return matched.select("track", "artist", "post_id",
-                          search_phrase(F.col("track"), F.col("artist")).alias("search"),
-                          "created_at", "author", "text").distinct()
+    if small:
+        named = (with_words.withColumn("word", F.explode("_pw"))
+                 .join(F.broadcast(anchors), F.col("word") == F.col("anchor")))
+    else:
+        # Only ids and words meet the tracks; the texts follow for the candidates.
+        named = (post_words.join(anchors, F.col("word") == F.col("anchor"))
+                 .select("post_id", "track", "artist", "need").join(with_words, "post_id"))
+    # Copies of a post are identical rows; any of them will do, so take the smallest.
+    return (named.filter(F.size(F.array_except("need", "_pw")) == 0)
+            .groupBy("track", "artist", "post_id")
+            .agg(F.min(F.struct("created_at", "author", "text")).alias("post"))
+            .select("track", "artist", "post_id", search_phrase(F.col("track"), F.col("artist")).alias("search"),
+                    "post.*"))
 
 
 def utc_date(ts) -> F.Column:
