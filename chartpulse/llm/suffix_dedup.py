@@ -15,6 +15,10 @@ leading bytes, at splitters taken from a sample.  Each bucket sorts its
 suffixes by multikey quicksort, eight bytes at a time, and compares
 neighbours.  Equal leading bytes never part, so no match crosses from one
 bucket to the next; removed stretches that do are joined by document at the end.
+
+A passage that very many documents share would fill its bucket.  So each task
+first settles equal stretches of its own texts: only those of the smallest id
+go to the bucket, and the others are known to be repeated.
 """
 
 from __future__ import annotations
@@ -140,6 +144,25 @@ def repeated_windows(rows: np.ndarray, count: np.ndarray, doc: np.ndarray, lengt
     return smallest[text_of] < doc[:, None]
 
 
+def repeated_stretches(text: np.ndarray, count: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which records equal one with a smaller document id as a whole."""
+    order, new = multikey_sort(np.column_stack((_as_words(text), count.astype(np.uint64))))
+    smallest = np.minimum.reduceat(doc[order], np.flatnonzero(new))
+    repeated = np.empty(len(doc), dtype=bool)
+    repeated[order] = doc[order] > smallest[np.cumsum(new) - 1]
+    return repeated
+
+
+def _spans_by_block(doc: np.ndarray, tie: np.ndarray, start: np.ndarray, end: np.ndarray, blocks: int) -> Iterator[tuple[int, bytes]]:
+    """The stretches to remove, as packed rows for each block of documents."""
+    block = (doc * 1_000_003 + tie) % blocks
+    order = np.argsort(block, kind="stable")
+    spans = np.column_stack((doc, tie, start, end)).astype("<i8")[order]
+    for rows in np.split(np.arange(len(order)), np.flatnonzero(np.diff(block[order])) + 1):
+        if len(rows):
+            yield int(block[order[rows[0]]]), spans[rows].tobytes()
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, np.ndarray]]]:
     """Lists of (doc_id, text checksum, bytes) with a bounded total size; null ids come first in order."""
     held, size = [], 0
@@ -231,30 +254,46 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     width = length + _STRETCH - 1
     blocks = max(1, int(expected // 200_000))
 
+    # A row of a bucket has packed records; a row with a negative bucket has stretches that are settled already.
+    dealt = ["bucket", "spans", "text", "count", "doc", "tie", "first"]
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _texts(batches):
             parts = []
-            for doc_id, tie, raw in held:
+            for row, (doc_id, tie, raw) in enumerate(held):
                 first, count, anchor = _kept(sieve.value, raw, length)
                 if len(first):
                     bucket = np.searchsorted(splitters, _anchor_keys(raw, first, anchor, length), side="right")
                     text = np.append(raw, np.zeros(width, dtype=np.uint8))[first[:, None] + np.arange(width)]
                     text[np.arange(width) >= (count + length - 1)[:, None]] = 0
                     n = len(first)
-                    parts.append((bucket, text, count, np.full(n, doc_id), np.full(n, tie), first))
+                    parts.append((bucket, text, count, np.full(n, doc_id), np.full(n, tie), first, np.full(n, row)))
             if not parts:
                 continue
-            bucket, text, count, doc, tie, first = (np.concatenate(c) for c in zip(*parts))
+            bucket, text, count, doc, tie, first, row = (np.concatenate(c) for c in zip(*parts))
+            known = repeated_stretches(text, count, doc)
+            at, end = np.flatnonzero(known), (first + count + length - 1)[known]
+            # Stretches of a text that touch go on as one.
+            apart = np.flatnonzero((row[at[1:]] != row[at[:-1]]) | (first[at[1:]] > end[:-1]))
+            if len(at):
+                at, end = at[np.append(0, apart + 1)], end[np.append(apart, len(at) - 1)]
+            for block, found in _spans_by_block(doc[at], tie[at].astype(np.int64), first[at], end, blocks):
+                yield pa.RecordBatch.from_arrays([pa.array([-1 - block]), pa.array([found])] + [pa.array([b""])] * 5, dealt)
+            bucket, text, count, doc, tie, first = (c[~known] for c in (bucket, text, count, doc, tie, first))
             order = np.argsort(bucket, kind="stable")
             at = np.flatnonzero(np.concatenate(([True], np.diff(bucket[order]) > 0)))
             for rows in np.split(order, at[1:]):
                 bytes_of = np.arange(width) < (count[rows] + length - 1)[:, None]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(bucket[rows[0]])])] + [pa.array([c.tobytes()]) for c in (
+                    [pa.array([int(bucket[rows[0]])]), pa.array([b""])] + [pa.array([c.tobytes()]) for c in (
                         text[rows][bytes_of], count[rows].astype("u1"), doc[rows].astype("<i8"), tie[rows].astype("<u4"),
-                        first[rows].astype("<i8"))], ["bucket", "text", "count", "doc", "tie", "first"])
+                        first[rows].astype("<i8"))], dealt)
 
     def compare(table: pa.Table) -> pa.Table:
+        bucket = table.column("bucket")[0].as_py()
+        if bucket < 0:
+            return pa.table({"block": [-1 - bucket], "spans": [b"".join(table.column("spans").to_pylist())]})
+
         def column(name: str, kind: str) -> np.ndarray:
             return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
 
@@ -266,13 +305,8 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         edges = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         record, start = np.nonzero(edges == 1)
         end = np.nonzero(edges == -1)[1] + length - 1
-        block = (doc[record] * 1_000_003 + tie[record]) % blocks
-        order = np.argsort(block, kind="stable")
-        at = np.flatnonzero(np.concatenate(([True], np.diff(block[order]) > 0))) if len(order) else np.empty(0, np.int64)
-        spans = np.column_stack((doc[record], tie[record].astype(np.int64), first[record] + start, first[record] + end))
-        groups = np.split(order, at[1:]) if len(order) else []
-        return pa.table({"block": pa.array([int(block[g[0]]) for g in groups], pa.int64()),
-                         "spans": pa.array([spans[g].astype("<i8").tobytes() for g in groups], pa.binary())})
+        found = list(_spans_by_block(doc[record], tie[record].astype(np.int64), first[record] + start, first[record] + end, blocks))
+        return pa.table({"block": pa.array([b for b, _ in found], pa.int64()), "spans": pa.array([s for _, s in found], pa.binary())})
 
     def join_spans(frame: pd.DataFrame) -> pd.DataFrame:
         rows = np.concatenate([np.frombuffer(s, dtype="<i8").reshape(-1, 4) for s in frame["spans"]])
@@ -287,7 +321,7 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             found.append((part[0, 0], part[0, 1], np.column_stack((part[new, 2], ends)).ravel()))
         return pd.DataFrame(found, columns=["id", "id_tie", "spans"])
 
-    spans = (texts.mapInArrow(deal, "bucket long, text binary, count binary, doc binary, tie binary, first binary")
+    spans = (texts.mapInArrow(deal, "bucket long, " + ", ".join(f"{c} binary" for c in dealt[1:]))
              .groupBy("bucket").applyInArrow(compare, "block long, spans binary")
              .groupBy("block").applyInPandas(join_spans, "id long, id_tie long, spans array<long>"))
     same = (F.coalesce(F.col("doc_id"), F.lit(_FIRST)) == F.col("id")) & (F.col("tie") == F.col("id_tie"))

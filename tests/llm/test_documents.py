@@ -124,6 +124,12 @@ def test_repeated_passages_match_brute_force(docs_of):
     assert suffix_dedup.repeated_passages(docs_of(rows).limit(0)).count() == 0
 
 
+def test_equal_stretches_settle_on_the_smallest_document():
+    text = np.array([list(b"aa"), list(b"ab"), list(b"aa"), list(b"aa"), list(b"aa")], dtype=np.uint8)
+    known = suffix_dedup.repeated_stretches(text, np.array([1, 1, 1, 2, 1]), np.array([5, 9, 3, 9, 3]))
+    assert known.tolist() == [True, False, False, False, False]
+
+
 def test_language_model_scores(docs_of):
     rows = ODD + texts(200)
     out = language_model.score_texts(docs_of(rows).withColumn("score", F.lit(0)), F.col("doc_id") % 5 == 0).toPandas()
