@@ -28,6 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,6 +154,17 @@ def repeated_stretches(text: np.ndarray, count: np.ndarray, doc: np.ndarray) ->
     return repeated
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Compress a column; the first bytes of all numbers come first, then the second ones, so small numbers take little room."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes())
+
+
+def unpacked(column: bytes, kind: str) -> np.ndarray:
+    """The values that :func:`packed` compressed."""
+    raw = np.frombuffer(zstandard.decompress(column), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(raw.T).view(kind).ravel()
+
+
 def _spans_by_block(doc: np.ndarray, tie: np.ndarray, start: np.ndarray, end: np.ndarray, blocks: int) -> Iterator[tuple[int, bytes]]:
     """The stretches to remove, as packed rows for each block of documents."""
     block = (doc * 1_000_003 + tie) % blocks
@@ -285,7 +297,7 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             for rows in np.split(order, at[1:]):
                 bytes_of = np.arange(width) < (count[rows] + length - 1)[:, None]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(bucket[rows[0]])]), pa.array([b""])] + [pa.array([c.tobytes()]) for c in (
+                    [pa.array([int(bucket[rows[0]])]), pa.array([b""])] + [pa.array([packed(c)]) for c in (
                         text[rows][bytes_of], count[rows].astype("u1"), doc[rows].astype("<i8"), tie[rows].astype("<u4"),
                         first[rows].astype("<i8"))], dealt)
 
@@ -295,7 +307,7 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             return pa.table({"block": [-1 - bucket], "spans": [b"".join(table.column("spans").to_pylist())]})
 
         def column(name: str, kind: str) -> np.ndarray:
-            return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
+            return np.concatenate([unpacked(c, kind) for c in table.column(name).to_pylist()])
 
         count, doc, tie, first = (column(n, k) for n, k in (("count", "u1"), ("doc", "<i8"), ("tie", "<u4"), ("first", "<i8")))
         count = count.astype(np.int64)

@@ -124,6 +124,12 @@ def test_repeated_passages_match_brute_force(docs_of):
     assert suffix_dedup.repeated_passages(docs_of(rows).limit(0)).count() == 0
 
 
+def test_packed_columns_round_trip():
+    for kind, values in (("<i8", [-1 << 63, 7, 300]), ("<u4", [0, (1 << 32) - 1]), ("u1", [1, 255])):
+        column = np.array(values, dtype=kind)
+        assert suffix_dedup.unpacked(suffix_dedup.packed(column), kind).tolist() == values
+
+
 def test_equal_stretches_settle_on_the_smallest_document():
     text = np.array([list(b"aa"), list(b"ab"), list(b"aa"), list(b"aa"), list(b"aa")], dtype=np.uint8)
     known = suffix_dedup.repeated_stretches(text, np.array([1, 1, 1, 2, 1]), np.array([5, 9, 3, 9, 3]))
