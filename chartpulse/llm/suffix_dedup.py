@@ -337,7 +337,8 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
              .groupBy("bucket").applyInArrow(compare, "block long, spans binary")
              .groupBy("block").applyInPandas(join_spans, "id long, id_tie long, spans array<long>"))
     same = (F.coalesce(F.col("doc_id"), F.lit(_FIRST)) == F.col("id")) & (F.col("tie") == F.col("id_tie"))
-    return texts.join(spans, same, "left").select("doc_id", "text", F.coalesce("spans", F.array().cast("array<long>")).alias("spans"))
+    # What is removed grows with the corpus, so it is never broadcast.
+    return texts.join(spans.hint("merge"), same, "left").select("doc_id", "text", F.coalesce("spans", F.array().cast("array<long>")).alias("spans"))
 
 
 def kept_bytes(raw: bytes, spans: list[int]) -> bytes:
