@@ -19,6 +19,12 @@ bucket to the next; removed stretches that do are joined by document at the end.
 A passage that very many documents share would fill its bucket.  So each task
 first settles equal stretches of its own texts: only those of the smallest id
 go to the bucket, and the others are known to be repeated.
+
+The text around a common line differs from document to document, so this leaves
+most stretches of the line's anchor.  An anchor with more stretches than a
+bucket should hold is therefore taken apart: each of its windows goes to a bucket
+by a hash of all its bytes, where only equal windows need to meet, and each task
+sends a window for its smallest document only.
 """
 
 from __future__ import annotations
@@ -37,9 +43,12 @@ _ANCHOR = 20
 # Windows that one record stands for, at most.
 _STRETCH = 32
 _FIRST = np.iinfo(np.int64).min
+_LAST = np.iinfo(np.uint64).max
 # Bits of the sieve (16 MB), whatever the size of the corpus.
 SIEVE_BITS = 27
 BUCKET_RECORDS = 60_000
+# Stretches that are taken apart into windows at a time.
+_PIECE = 8192
 _BATCH_BYTES = 8 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -89,10 +98,10 @@ def stretches(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _anchor_keys(text: np.ndarray, first: np.ndarray, anchor: np.ndarray, length: int) -> np.ndarray:
-    """The 16 leading bytes of each anchor."""
+    """The bytes of each anchor."""
     hashes = _substring_hashes(text, _ANCHOR)
     at = first + np.argmax(hashes[first[:, None] + np.arange(length - _ANCHOR + 1)] == anchor[:, None], axis=1)
-    return np.ascontiguousarray(text[at[:, None] + np.arange(16)]).view("S16").ravel()
+    return np.ascontiguousarray(text[at[:, None] + np.arange(_ANCHOR)]).view(f"S{_ANCHOR}").ravel()
 
 
 def multikey_sort(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +131,19 @@ def _as_words(rows: np.ndarray) -> np.ndarray:
     return padded.view(">u8").astype(np.uint64)
 
 
+def _row_hashes(rows: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each byte row."""
+    words = _as_words(rows)
+    factors = np.array([pow(_MULTIPLIER, k + 1, 1 << 64) for k in range(words.shape[1])], dtype=np.uint64)
+    return (words * factors).sum(axis=1, dtype=np.uint64) >> np.uint64(32)
+
+
+def _windows(texts: np.ndarray, count: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of the records: its record, its place there and its bytes."""
+    row, offset = np.nonzero(np.arange(_STRETCH) < count[:, None])
+    return row, offset, np.lib.stride_tricks.sliding_window_view(texts, length, axis=1)[row, offset]
+
+
 def repeated_windows(rows: np.ndarray, count: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
     """Which windows of each record also occur in one with a smaller document id.
 
@@ -135,8 +157,7 @@ def repeated_windows(rows: np.ndarray, count: np.ndarray, doc: np.ndarray, lengt
     at = np.flatnonzero(new)
     texts, counts, docs = rows[order[at]], count[order[at]], np.minimum.reduceat(doc[order], at)
 
-    row, offset = np.nonzero(np.arange(_STRETCH) < counts[:, None])
-    windows = np.lib.stride_tricks.sliding_window_view(texts, length, axis=1)[row, offset]
+    row, offset, windows = _windows(texts, counts, length)
     order, new = multikey_sort(_as_words(windows))
     at = np.flatnonzero(new)
     smallest = np.full((len(texts), _STRETCH), np.iinfo(np.int64).max)
@@ -154,6 +175,37 @@ def repeated_stretches(text: np.ndarray, count: np.ndarray, doc: np.ndarray) ->
     return repeated
 
 
+def joined(start: np.ndarray, end: np.ndarray, *owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last of each run of stretches that have the same owner and touch."""
+    order = np.lexsort((start, *owner))
+    apart = start[order[1:]] > end[order[:-1]]
+    for part in owner:
+        apart |= part[order[1:]] != part[order[:-1]]
+    edge = np.flatnonzero(apart) + 1
+    return order[np.append(0, edge)[:len(order)]], order[np.append(edge, len(order))[:len(order)] - 1]
+
+
+def lone_windows(text: np.ndarray, count: np.ndarray, doc: np.ndarray, tie: np.ndarray, first: np.ndarray,
+                 length: int) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """Take records apart into single windows and settle the equal ones.
+
+    Returns the stretches that repeat a smaller document (doc, tie, start, end)
+    and the windows that are left (text, doc, tie, first, more).  Equal windows
+    of one text that touch are one, which covers ``more`` bytes behind the window.
+    """
+    row, offset, windows = _windows(text, count, length)
+    doc, tie, first = doc[row], tie[row], first[row] + offset
+    order, new = multikey_sort(_as_words(windows))
+    same = np.empty(len(order), dtype=np.int64)
+    same[order] = np.cumsum(new) - 1
+    known = doc > np.minimum.reduceat(doc[order], np.flatnonzero(new))[same]
+    at, last = (np.flatnonzero(known)[k] for k in joined(first[known], first[known] + length, tie[known], doc[known]))
+    settled = doc[at], tie[at], first[at], first[last] + length
+    left = ~known
+    at, last = (np.flatnonzero(left)[k] for k in joined(first[left], first[left] + length, tie[left], doc[left], same[left]))
+    return settled, (windows[at], doc[at], tie[at], first[at], first[last] - first[at])
+
+
 def packed(values: np.ndarray) -> bytes:
     """Compress a column; the first bytes of all numbers come first, then the second ones, so small numbers take little room."""
     return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes())
@@ -190,8 +242,13 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, n
         yield held
 
 
-def _anchor_sieve(texts: DataFrame, length: int, slice_bits: int) -> np.ndarray:
-    """One bit for each hash range; set if anchors in it occur in several documents."""
+def _anchor_sieve(texts: DataFrame, length: int, slice_bits: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """One bit for each hash range; set if anchors in it occur in several documents.
+
+    Also returns the leading hash bits of the anchors that have more stretches than
+    a bucket should hold, in order and with a largest number at the end, and how
+    many stretches these have.
+    """
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _texts(batches):
             found = [stretches(raw, length)[2] for _, _, raw in held]
@@ -201,28 +258,37 @@ def _anchor_sieve(texts: DataFrame, length: int, slice_bits: int) -> np.ndarray:
             codes, doc = codes[order], doc[order]
             at = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1]))) if len(codes) else np.empty(0, np.int64)
             several = doc[at] != doc[np.append(at[1:], len(codes)) - 1] if len(at) else np.empty(0, bool)
-            codes = codes[at]
+            codes, times = codes[at], (np.diff(np.append(at, len(codes))) << 1 | several).astype("<u4")
             ends = np.searchsorted(codes >> np.uint64(32), np.arange((1 << slice_bits) + 1))
-            rows = [(k, codes[a:b].astype("<u4").tobytes(), np.packbits(several[a:b]).tobytes())
+            rows = [(k, codes[a:b].astype("<u4").tobytes(), packed(times[a:b]))
                     for k, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["slice", "codes", "several"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["slice", "codes", "times"])
 
     def mark(key: tuple, table: pa.Table) -> pa.Table:
-        codes = [np.frombuffer(c.as_py(), dtype="<u4") for c in table.column("codes")]
-        several = [np.unpackbits(np.frombuffer(s.as_py(), dtype=np.uint8), count=len(c)) for s, c in zip(table.column("several"), codes)]
-        codes, several = np.concatenate(codes), np.concatenate(several).astype(bool)
-        seen, times = np.unique(codes, return_counts=True)
+        codes = np.concatenate([np.frombuffer(c.as_py(), dtype="<u4") for c in table.column("codes")])
+        times = np.concatenate([unpacked(t.as_py(), "<u4") for t in table.column("times")])
+        both = np.sort(codes.astype(np.uint64) << np.uint64(32) | times)
+        codes, times = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
+        at = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))
+        shared = (np.diff(np.append(at, len(codes))) > 1) | (np.bitwise_or.reduceat(times, at) & np.uint64(1) == 1)
         bits = np.zeros(1 << (SIEVE_BITS - slice_bits), dtype=bool)
-        bits[np.concatenate((seen[times > 1], codes[several])) >> np.uint32(32 - SIEVE_BITS + slice_bits)] = True
-        return pa.table({"slice": [key[0].as_py()], "bits": [np.packbits(bits).tobytes()]})
-
-    marked = (texts.mapInArrow(gather, "slice long, codes binary, several binary")
-              .groupBy("slice").applyInArrow(mark, "slice long, bits binary"))
+        bits[codes[at[shared]] >> np.uint64(32 - SIEVE_BITS + slice_bits)] = True
+        total = np.add.reduceat(times >> np.uint64(1), at)
+        common = total > BUCKET_RECORDS
+        leading = np.uint64(key[0].as_py() << 32) | codes[at[common]]
+        return pa.table({"slice": [key[0].as_py()], "bits": [np.packbits(bits).tobytes()],
+                         "common": [leading.astype("<u8").tobytes()], "records": [int(total[common].sum())]})
+
+    marked = (texts.mapInArrow(gather, "slice long, codes binary, times binary")
+              .groupBy("slice").applyInArrow(mark, "slice long, bits binary, common binary, records long"))
     sieve = np.zeros((1 << slice_bits, 1 << (SIEVE_BITS - slice_bits - 3)), dtype=np.uint8)
+    common, records = [np.array([_LAST], dtype="<u8")], 0
     for row in marked.toLocalIterator():
         sieve[row["slice"]] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return sieve.ravel()
+        common.append(np.frombuffer(row["common"], dtype="<u8"))
+        records += row["records"]
+    return sieve.ravel(), np.sort(np.concatenate(common)), records
 
 
 def _kept(sieve: np.ndarray, raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -247,27 +313,52 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), F.crc32(F.col("text").cast("binary")).alias("tie"), "text")
     total, rows = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     slice_bits = min(16, max(5, ((total or 0) >> 24).bit_length()))
-    sieve = spark.sparkContext.broadcast(_anchor_sieve(texts, length, slice_bits))
+    found_sieve, found_common, common_records = _anchor_sieve(texts, length, slice_bits)
+    sieve, common = spark.sparkContext.broadcast(found_sieve), spark.sparkContext.broadcast(found_common)
+
+    def is_common(anchor: np.ndarray) -> np.ndarray:
+        leading = anchor >> np.uint64(32 - slice_bits)
+        return common.value[np.searchsorted(common.value, leading)] == leading
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _texts(batches):
             for _, _, raw in held:
                 first, _, anchor = _kept(sieve.value, raw, length)
+                rare = ~is_common(anchor)
+                first, anchor = first[rare], anchor[rare]
                 pick = np.linspace(0, len(first) - 1, min(100, len(first))).astype(np.int64)
                 keys = _anchor_keys(raw, first[pick], anchor[pick], length) if len(pick) else []
-                yield pa.RecordBatch.from_arrays([pa.array([len(first)]), pa.array([b"".join(k.ljust(16, b"\0") for k in keys)])],
+                yield pa.RecordBatch.from_arrays([pa.array([len(first)]), pa.array([b"".join(k.ljust(_ANCHOR, b"\0") for k in keys)])],
                                                  ["records", "leading"])
 
     sampled = texts.sample(min(1.0, 2000 / max(1, rows)), 1).mapInArrow(sample, "records long, leading binary").collect()
     expected = sum(r["records"] for r in sampled) * max(1.0, rows / 2000)
     buckets = int(expected // BUCKET_RECORDS) + 1
-    leading = np.sort(np.frombuffer(b"".join(r["leading"] for r in sampled), dtype="S16"))
+    leading = np.sort(np.frombuffer(b"".join(r["leading"] for r in sampled), dtype=f"S{_ANCHOR}"))
     splitters = leading[np.arange(1, buckets) * len(leading) // buckets] if len(leading) else leading
     width = length + _STRETCH - 1
-    blocks = max(1, int(expected // 200_000))
+    # A stretch has half of the most windows on average; a single one takes a fraction of a stretch's memory.
+    windows = common_records * _STRETCH // 2
+    window_buckets = windows // (4 * BUCKET_RECORDS) + 1
+    blocks = max(1, int((expected + windows) // 200_000))
 
     # A row of a bucket has packed records; a row with a negative bucket has stretches that are settled already.
-    dealt = ["bucket", "spans", "text", "count", "doc", "tie", "first"]
+    dealt = ["bucket", "spans", "text", "count", "doc", "tie", "first", "more"]
+
+    def settled(doc: np.ndarray, tie: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for block, found in _spans_by_block(doc, tie.astype(np.int64), start, end, blocks):
+            yield pa.RecordBatch.from_arrays([pa.array([-1 - block]), pa.array([found])] + [pa.array([b""])] * 6, dealt)
+
+    def sent(bucket: np.ndarray, text: np.ndarray, count: np.ndarray, doc: np.ndarray, tie: np.ndarray, first: np.ndarray,
+             more: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(bucket, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+            if len(rows):
+                bytes_of = np.arange(text.shape[1]) < (count[rows] + length - 1)[:, None]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(bucket[rows[0]])]), pa.array([b""])] + [pa.array([packed(c)]) for c in (
+                        text[rows][bytes_of], count[rows].astype("u1"), doc[rows].astype("<i8"), tie[rows].astype("<u4"),
+                        first[rows].astype("<i8"), more[rows].astype("<i8"))], dealt)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _texts(batches):
@@ -279,27 +370,25 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                     text = np.append(raw, np.zeros(width, dtype=np.uint8))[first[:, None] + np.arange(width)]
                     text[np.arange(width) >= (count + length - 1)[:, None]] = 0
                     n = len(first)
-                    parts.append((bucket, text, count, np.full(n, doc_id), np.full(n, tie), first, np.full(n, row)))
+                    parts.append((bucket, text, count, np.full(n, doc_id), np.full(n, tie), first, np.full(n, row), anchor))
             if not parts:
                 continue
-            bucket, text, count, doc, tie, first, row = (np.concatenate(c) for c in zip(*parts))
+            bucket, text, count, doc, tie, first, row, anchor = (np.concatenate(c) for c in zip(*parts))
             known = repeated_stretches(text, count, doc)
-            at, end = np.flatnonzero(known), (first + count + length - 1)[known]
-            # Stretches of a text that touch go on as one.
-            apart = np.flatnonzero((row[at[1:]] != row[at[:-1]]) | (first[at[1:]] > end[:-1]))
-            if len(at):
-                at, end = at[np.append(0, apart + 1)], end[np.append(apart, len(at) - 1)]
-            for block, found in _spans_by_block(doc[at], tie[at].astype(np.int64), first[at], end, blocks):
-                yield pa.RecordBatch.from_arrays([pa.array([-1 - block]), pa.array([found])] + [pa.array([b""])] * 5, dealt)
-            bucket, text, count, doc, tie, first = (c[~known] for c in (bucket, text, count, doc, tie, first))
-            order = np.argsort(bucket, kind="stable")
-            at = np.flatnonzero(np.concatenate(([True], np.diff(bucket[order]) > 0)))
-            for rows in np.split(order, at[1:]):
-                bytes_of = np.arange(width) < (count[rows] + length - 1)[:, None]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(bucket[rows[0]])]), pa.array([b""])] + [pa.array([packed(c)]) for c in (
-                        text[rows][bytes_of], count[rows].astype("u1"), doc[rows].astype("<i8"), tie[rows].astype("<u4"),
-                        first[rows].astype("<i8"))], dealt)
+            end = first + count + length - 1
+            at, last = (np.flatnonzero(known)[k] for k in joined(first[known], end[known], row[known]))
+            yield from settled(doc[at], tie[at], first[at], end[last])
+            apart = is_common(anchor)
+            left = ~known & ~apart
+            yield from sent(*(c[left] for c in (bucket, text, count, doc, tie, first)), np.zeros(left.sum(), dtype=np.int64))
+            # In order of the anchor, so that equal windows come together.
+            apart = np.flatnonzero(~known & apart)
+            apart = apart[np.argsort(anchor[apart], kind="stable")]
+            for k in range(0, len(apart), _PIECE):
+                found, lone = lone_windows(*(c[apart[k:k + _PIECE]] for c in (text, count, doc, tie, first)), length)
+                yield from settled(*found)
+                by_window = buckets + (_row_hashes(lone[0]) % np.uint64(window_buckets)).astype(np.int64)
+                yield from sent(by_window, lone[0], np.ones(len(by_window), dtype=np.int64), *lone[1:])
 
     def compare(table: pa.Table) -> pa.Table:
         bucket = table.column("bucket")[0].as_py()
@@ -309,14 +398,15 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         def column(name: str, kind: str) -> np.ndarray:
             return np.concatenate([unpacked(c, kind) for c in table.column(name).to_pylist()])
 
-        count, doc, tie, first = (column(n, k) for n, k in (("count", "u1"), ("doc", "<i8"), ("tie", "<u4"), ("first", "<i8")))
+        count, doc, tie, first, more = (column(n, k) for n, k in (
+            ("count", "u1"), ("doc", "<i8"), ("tie", "<u4"), ("first", "<i8"), ("more", "<i8")))
         count = count.astype(np.int64)
         text = np.zeros((len(count), width), dtype=np.uint8)
         text[np.arange(width) < (count + length - 1)[:, None]] = column("text", "u1")
         repeated = repeated_windows(text, count, doc, length) & (np.arange(_STRETCH) < count[:, None])
         edges = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         record, start = np.nonzero(edges == 1)
-        end = np.nonzero(edges == -1)[1] + length - 1
+        end = np.nonzero(edges == -1)[1] + length - 1 + more[record]
         found = list(_spans_by_block(doc[record], tie[record].astype(np.int64), first[record] + start, first[record] + end, blocks))
         return pa.table({"block": pa.array([b for b, _ in found], pa.int64()), "spans": pa.array([s for _, s in found], pa.binary())})
 

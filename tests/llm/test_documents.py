@@ -105,8 +105,7 @@ def test_token_files_round_trip(spark, docs_of, encoded, tokenizer_path, tmp_pat
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
-def test_repeated_passages_match_brute_force(docs_of):
-    rows = ODD + texts() + [(3, texts()[0][1]), (12, "word " * 5000)]
+def spans_by_brute_force(rows):
     raw = [(-1 if i is None else i, (t or "").encode()) for i, t in rows]
     first = {}
     for i, b in raw:
@@ -119,11 +118,42 @@ def test_repeated_passages_match_brute_force(docs_of):
             if first[b[k:k + 50]] < i:
                 gone[k:k + 50] = 1
         expected.append((i, b, np.flatnonzero(np.diff(np.concatenate(([0], gone)))).tolist()))
-    out = suffix_dedup.repeated_passages(docs_of(rows).withColumn("spans", F.lit(0))).collect()
-    assert sorted((-1 if r.doc_id is None else r.doc_id, (r.text or "").encode(), r.spans) for r in out) == sorted(expected)
+    return sorted(expected)
+
+
+def found_spans(out):
+    return sorted((-1 if r.doc_id is None else r.doc_id, (r.text or "").encode(), r.spans) for r in out.collect())
+
+
+def test_repeated_passages_match_brute_force(docs_of):
+    rows = ODD + texts() + [(3, texts()[0][1]), (12, "word " * 5000)]
+    out = suffix_dedup.repeated_passages(docs_of(rows).withColumn("spans", F.lit(0)))
+    assert found_spans(out) == spans_by_brute_force(rows)
     assert suffix_dedup.repeated_passages(docs_of(rows).limit(0)).count() == 0
 
 
+def test_a_common_line_does_not_fill_a_bucket(docs_of, monkeypatch):
+    compare = suffix_dedup.repeated_windows
+
+    def bounded(records, *rest):
+        assert len(records) < 400, len(records)
+        return compare(records, *rest)
+
+    monkeypatch.setattr(suffix_dedup, "BUCKET_RECORDS", 50)
+    monkeypatch.setattr(suffix_dedup, "repeated_windows", bounded)
+    pick = random.Random(5)
+    line = "".join(pick.choices("abcdefgh ", k=60))
+    around = lambda: "".join(pick.choices("abcdefgh ", k=70))
+    rows = [(i, around() + line + around()) for i in range(800)]
+    assert found_spans(suffix_dedup.repeated_passages(docs_of(rows))) == spans_by_brute_force(rows)
+
+
+def test_common_anchors_match_brute_force(docs_of, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BUCKET_RECORDS", 3)
+    rows = ODD + texts() + [(3, texts()[0][1]), (12, "word " * 5000), (13, ("a line of more than fifty bytes that comes again and again\n") * 40)]
+    assert found_spans(suffix_dedup.repeated_passages(docs_of(rows, 5))) == spans_by_brute_force(rows)
+
+
 def test_packed_columns_round_trip():
     for kind, values in (("<i8", [-1 << 63, 7, 300]), ("<u4", [0, (1 << 32) - 1]), ("u1", [1, 255])):
         column = np.array(values, dtype=kind)
