@@ -50,14 +50,17 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int.from_bytes(np.packbits(set_bits * 2 > n, bitorder="little").tobytes(), "little")
 
 
-def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
-    """doc_id and fingerprint (a signed long with the same bits) of every row."""
+def fingerprints(documents: DataFrame, shingle: int, *more: str) -> DataFrame:
+    """doc_id, fingerprint (a signed long with the same bits) and the columns ``more`` of every row."""
+    chosen = documents.select(F.col("doc_id").cast("long"), "text", *more)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64)), *batch.columns[2:]],
+                                             ["doc_id", "fingerprint", *more])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return chosen.mapInArrow(run, ", ".join(["doc_id long, fingerprint long", *(f"{c} {chosen.schema[c].dataType.simpleString()}" for c in more)]))
 
 
 def _find(parent: np.ndarray, i: np.ndarray) -> np.ndarray:
@@ -148,25 +151,27 @@ def fingerprint_links(distinct: DataFrame, distance: int) -> DataFrame:
     return tiled.repartition(*columns).sortWithinPartitions(*columns).mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4, *more: str) -> DataFrame:
     """Group ``documents`` (doc_id, text) by chains of close fingerprints.
 
-    Returns for each row ``doc_id``, ``fingerprint`` (a signed long) and
+    Returns for each row ``doc_id``, ``fingerprint`` (a signed long),
     ``component_id``, the smallest doc_id that chains of fingerprints within
-    ``distance`` bits reach.
+    ``distance`` bits reach, ``root``, a fingerprint that no other group has,
+    and the columns ``more``.
 
     Null, empty and blank texts have fingerprint 0 and are grouped like any
     other.  Null ids never name a group unless all its ids are null.  Repeated
-    rows each get their row; other columns are ignored.
+    rows each get their row.
     """
     spark = documents.sparkSession
     path = work_dir(spark, "fingerprints")
-    fingerprints(documents, shingle).write.parquet(path)
-    prints = spark.read.schema("doc_id long, fingerprint long").parquet(path)
+    found = fingerprints(documents, shingle, *more)
+    found.write.parquet(path)
+    prints = spark.read.schema(found.schema).parquet(path)
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     roots = connected_components(fingerprint_links(distinct.select("fingerprint"), distance))
     rooted = (distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
               .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = rooted.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "root", *more)

@@ -29,14 +29,26 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest document id of each group of close fingerprints.
+    """Keep one row of each group of close fingerprints.
 
-    Documents without an id can't be told apart and all stay; so do repeated
-    rows of the id that stays.
+    It is the one with the smallest document id; rows without an id come last,
+    and a hash of the text decides between different texts of one id.
     """
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    copies = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    rows = (simhash.near_duplicates(keyed, 4, 4, "text_key")
+            .groupBy("root", "doc_id", "text_key").agg(F.count("*").alias("times")))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    first = rows.groupBy("root").agg(F.min(place).alias("first"))
+    path = work_dir(spark, "near-copies")
+    (rows.join(first, "root").withColumn("stays", place.eqNullSafe(F.col("first"))).where("not stays or times > 1")
+     .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "stays").write.parquet(path))
+    copies = spark.read.schema("id long, key long, stays boolean").parquet(path)
+    same = docs["doc_id"].eqNullSafe(F.col("id")) & (F.xxhash64(docs["text"]) == F.col("key"))
+    left = docs.join(copies, same, "left_anti").select(docs.columns)
+    repeated = copies.where("stays")
+    if repeated.isEmpty():
+        return left
+    return left.union(docs.join(repeated, same, "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

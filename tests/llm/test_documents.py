@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import defaultdict
 
+import corpus_pipeline
 import numpy as np
 import pytest
 import xxhash
@@ -64,6 +65,17 @@ def test_fingerprint_groups_match_brute_force(docs_of):
     assert simhash.near_duplicates(docs_of(rows).limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark, docs_of):
+    pick = random.Random(6)
+    a, b, c, d = (" ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(4))
+    # An id with two texts, one of them a copy; repeated rows; copies without an id; a text that only rows without an id have.
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, d), (None, d), (1, d.upper())]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs_of(rows), "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, a), (2, b), (3, c), (1, d.upper())])
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs_of(rows[:-1]), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (2, b), (3, c), (0, d)])
+
+
 def test_large_buckets_are_tiled_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE", 8)
     prints = [(1 << i) | (1 << j) for i in range(10) for j in range(i)]
