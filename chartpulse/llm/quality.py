@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 CHUNK, STEP = 256, 192
 _WIDTH, _FILTERS, _UNITS = 6, 16, 12
-# Labelled rows used for fitting, and chunks of each that are looked at.
-TRAINING_ROWS, TRAINING_CHUNKS = 1600, 8
+# Labelled rows used for fitting.
+TRAINING_ROWS = 1600
 _STEPS, _BATCH, _RATE = 360, 48, 0.012
 
 
@@ -151,20 +151,17 @@ def train_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_
     """Fit the network on ``documents`` (doc_id, text) and ``labels`` (doc_id, label 0 or 1).
 
     At most ``rows`` labelled documents are used, picked by a hash of their
-    id, and of each at most ``TRAINING_CHUNKS`` chunks spread over the whole
-    text, so what reaches the driver is bounded.  Null ids and labels are left
-    out; of repeated labels the smallest counts.  Without examples the network
-    stays at its random start.
+    id, and of each the whole text, as in scoring: the largest value over all
+    chunks grows with their number.  The driver holds these texts.  Null ids
+    and labels are left out; of repeated labels the smallest counts.  Without
+    examples the network stays at its random start.
     """
     picked = (labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in batch.column(1).to_pylist():
-                all_rows = chunks((text or "").encode())
-                found.append(all_rows[np.linspace(0, len(all_rows) - 1, min(len(all_rows), TRAINING_CHUNKS)).astype(int)].tobytes())
+            found = [chunks((text or "").encode()).tobytes() for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.binary())], ["doc_id", "label", "chunks"])
 
     joined = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"])

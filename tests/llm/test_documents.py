@@ -202,6 +202,13 @@ def test_forward_recursion_is_exact():
     assert total == pytest.approx(1)
 
 
+def test_quality_network_is_fitted_on_whole_texts(spark, docs_of, monkeypatch):
+    monkeypatch.setattr(quality, "fit", lambda examples: examples)
+    long = " ".join(map(str, range(2000)))
+    (rows, label), = quality.train_quality(docs_of([(1, long), (2, "no label")]), spark.createDataFrame([(1, 1)], "doc_id long, label int"))
+    assert label == 1 and np.array_equal(rows, quality.chunks(long.encode()))
+
+
 def test_quality_network_learns_and_scores_odd_rows(spark, docs_of):
     pick = random.Random(4)
     good = [(i, ". ".join(" ".join("".join(pick.choices("abcde", k=4)) for _ in range(8)).capitalize() for _ in range(6))) for i in range(80)]
