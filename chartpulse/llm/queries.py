@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartpulse.llm import (decontaminate, language_model, neighbours, packing, quality, sharding, simhash, suffix_dedup,
-                            token_files)
+from chartpulse.llm import (alignment, decontaminate, exact_search, language_model, neighbours, packing, quality, sharding,
+                            simhash, suffix_dedup, token_files, whitening)
 from chartpulse.session import work_dir
 from chartpulse.sources.tables import table_path
 
@@ -27,6 +27,11 @@ def byte_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_tokenizer() -> str:
+    """The sentencepiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _fold(doc_id: str, folds: int) -> Column:
     """A steady fold number for each document id."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
@@ -107,3 +112,20 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer correspond in each document."""
+    found = alignment.align_tokenizers(_table(spark, base_dir, "documents"), byte_tokenizer(), piece_tokenizer())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The embeddings' four main components, each with unit variance."""
+    return whitening.whiten_embeddings(_table(spark, base_dir, "embeddings"), components=4)
+
+
+def exact_nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best rows of every fiftieth embedding, by inner product of whole numbers."""
+    return exact_search.exact_nearest(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
