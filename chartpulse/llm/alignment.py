@@ -41,7 +41,7 @@ from chartpulse.session import work_dir
 BUCKETS = 256
 PAIRS_AT_ONCE = 4_000_000
 # Segments that a worker remembers, and the longest of them.
-REMEMBERED, LONGEST = 900_000, 60
+REMEMBERED, LONGEST = 700_000, 60
 # Characters that are aligned together, and pairs that a task gathers before it passes them on.
 TEXT_AT_ONCE, GATHERED = 4_000_000, 2_000_000
 FAN_IN = 16
