@@ -380,6 +380,17 @@ def credited_artist_entries(charts: DataFrame, chart: str = TOP200) -> DataFrame
 
 # --- ingest -----------------------------------------------------------------
 
+def chart_completeness(charts: DataFrame) -> DataFrame:
+    """How complete each chart is, per region and date: rows, distinct ranks within the chart's limit, and how many are missing."""
+    limit = F.coalesce(*(F.when(F.col("chart") == chart, n) for chart, n in CHART_LIMITS.items()))
+    known = charts.filter(F.col("chart").isin(list(CHART_LIMITS)))
+    return (known.groupBy("chart", "region", "date").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_distinct(F.when(F.col("rank").between(1, limit), F.col("rank"))).alias("positions"),
+        F.sum("streams").alias("streams"))
+        .select("chart", "region", "date", "entries", "positions", (limit - F.col("positions")).cast("bigint").alias("missing"), "streams"))
+
+
 def invalid_reason(charts: DataFrame) -> Column:
     """Why a raw chart row is invalid, or null for a valid row."""
     limit = F.when(F.col("chart") == TOP200, CHART_LIMITS[TOP200]).otherwise(CHART_LIMITS[VIRAL50])

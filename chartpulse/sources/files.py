@@ -6,6 +6,8 @@ code runs against a local folder, HDFS or an object store.
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +44,29 @@ def signature(spark: SparkSession, path: str) -> str:
     return f"{summary.getLength()}-{summary.getFileCount()}-{stamp}"
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, compressed or not; empty for an empty file."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(conf).open(hpath)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(hpath)
+        content = codec.createInputStream(stream) if codec else stream
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(content, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
 # --- raw landings ----------------------------------------------------------
 
+# Quotes are doubled, and only an empty field without quotes is null: the parser
+# gives such a field this value, which no text has.
+_CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\x00"}
+
+
 def _read_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool) -> DataFrame:
     """The named columns of a header CSV as text, in any order; missing ones are null."""
-    raw = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"').csv(path)
+    raw = spark.read.options(**_CSV_OPTIONS).option("multiLine", multi_line).csv(path)
     return raw.select(*[F.col(f"`{c}`") if c in raw.columns else F.lit(None).cast("string").alias(c) for c in columns])
 
 
@@ -76,6 +96,30 @@ def read_charts_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     return normalize_charts(_read_csv(spark, path, [f.name for f in schemas.CHART_ENTRIES], multi_line))
 
 
+def read_charts_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Typed chart rows of header CSV files whose column orders may differ, with each row's ``file``.
+
+    Files with the same header are read together.  A column that a file lacks
+    is null, and unknown ones are dropped.  Quoted text may hold line breaks,
+    so a file is read by one task."""
+    columns = [f.name for f in schemas.CHART_ENTRIES]
+    by_header = defaultdict(list)
+    for path in paths:
+        by_header[first_line(spark, path)].append(path)
+    out = spark.createDataFrame([], T.StructType([*schemas.CHART_ENTRIES, T.StructField("file", T.StringType())]))
+    for header, files in by_header.items():
+        names = next(csv.reader([header.removeprefix("\ufeff")]), [])
+        # Positions are given names of their own, since a header may repeat one.
+        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
+        if not names:
+            continue
+        raw = spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", True).csv(files)
+        values = [F.col(f"_c{names.index(c)}") if c in names else F.lit(None).cast("string") for c in columns]
+        out = out.unionByName(normalize_charts(raw.select(
+            *(v.alias(c) for v, c in zip(values, columns)), F.col("_metadata.file_path").alias("file"))))
+    return out
+
+
 def read_labelled_csv(spark: SparkSession, path: str, text_col: str = "Tweet",
                       label_col: str = "Sentiment") -> DataFrame:
     """Read a labelled-posts CSV (quoted, multi-line text) as ``tweet, sentiment``."""
@@ -105,8 +149,7 @@ def write_csv_export(df: DataFrame, path: str) -> None:
 
 def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("multiLine", True).csv(path))
+    return spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", True).csv(path)
 
 
 def append_new(df: DataFrame, store_path: str, key: Sequence[str]) -> int:
