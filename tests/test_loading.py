@@ -1,6 +1,7 @@
 import datetime as dt
 
 from chartpulse.operators.charts import chart_completeness
+from chartpulse.plans.landing import audit_labelled_files, load_playlist_files
 from chartpulse.sources.files import write_csv_export
 from chartpulse.streaming.feeds import load_chart_files
 
@@ -34,3 +35,29 @@ def test_chart_files_load_once_whatever_their_column_order(spark, tmp_path):
 def test_nothing_to_load(spark, tmp_path):
     (tmp_path / "none").mkdir()
     assert load_chart_files(spark, str(tmp_path / "none"), str(tmp_path / "charts")).count() == 0
+
+
+def test_leaks_and_conflicts_of_labelled_files(spark, tmp_path):
+    def write(name, rows):
+        write_csv_export(spark.createDataFrame(rows, "Sentiment string, Tweet string").coalesce(1), str(tmp_path / name))
+
+    # Invented posts; the quoted line break and the link don't make a different text.
+    write("one", [("Positive", 'Good\nsong, "really"'), ("Positive", "only here"), ("Neutral", "twice"), ("Negative", "TWICE "), ("Neutral", None), ("Neutral", "")])
+    write("two", [("Positive", "good song  really https://x.y/z"), ("Irrelevant", "@handle"), ("Positive", "other")])
+    found = audit_labelled_files(spark, str(tmp_path / "one"), str(tmp_path / "two"), str(tmp_path / "t"))
+    assert sorted(map(tuple, found.collect())) == [("good song really", 1, 1, ["Positive"]), ("twice", 2, 0, ["Negative", "Neutral"])]
+    assert spark.read.parquet(str(tmp_path / "t")).where("tweet = 'Good\\nsong, \"really\"'").count() == 1
+    swapped = audit_labelled_files(spark, str(tmp_path / "two"), str(tmp_path / "one"), str(tmp_path / "s"))
+    assert sorted((t, b, a, x) for t, a, b, x in swapped.collect()) == sorted(map(tuple, found.collect()))
+
+
+def test_playlist_files_load_once_and_failed_ones_are_set_aside(spark, tmp_path):
+    folder, store = tmp_path / "files", str(tmp_path / "store")
+    folder.mkdir()
+    one = '{"snapshot_id": 1, "playlist_id": "p", "fetched_at": "2021-03-08T10:00:00Z", "tracks": {"total": 5, "items": [{"track": null}, {"track": {"id": "a"}}]}}'
+    for name, text in {"a": one, "copy": one, "b": '{"snapshot_id": 2, "playlist_id": "q", "tracks": {"items": null}}', "c": "{}", "d": '{"snapshot_id": 3, "pl'}.items():
+        (folder / f"{name}.json").write_text(text)
+    expected = [(1, "p", 2, 5, 2, 2, 3), (2, "q", 1, None, 0, 0, None)]
+    for _ in range(2):
+        assert sorted(map(tuple, load_playlist_files(spark, str(folder), store).collect())) == expected
+    assert spark.read.parquet(f"{store}/failed").count() == 2
