@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartpulse.functions.words import credited_names, trim_unicode
 from chartpulse.operators.charts import filter_chart, track_id_from_url
+from chartpulse.operators.posts import utc_date
 
 WORLDWIDE = "global"
 _SONG = ("title", "artist")
@@ -106,7 +107,7 @@ def playlist_overlap(snapshots: DataFrame, charts: DataFrame, days: int = 7) ->
     def number(day: Column) -> Column:
         return F.floor(F.unix_date(day) / block)
 
-    listed = (snapshots.select("snapshot_id", F.to_date("fetched_at").alias("day"), F.explode("tracks.items.track.id").alias("track_id"))
+    listed = (snapshots.select("snapshot_id", utc_date(F.col("fetched_at")).alias("day"), F.explode("tracks.items.track.id").alias("track_id"))
               .filter(F.col("track_id").isNotNull()).distinct())
     charted = (filter_chart(charts).filter(F.col("region") == WORLDWIDE)
                .groupBy(track_id_from_url(F.col("url")).alias("track_id"), "date").agg(F.min("rank").alias("rank")))
