@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chartpulse.functions.words import words
 from chartpulse.session import checkpoint_root, spread
+from chartpulse.sources.files import append_new
 
 STORED_COLUMNS = ("_id", "track", "artist", "tweet")
 # The track side of the joins is broadcast up to this many bytes of titles,
@@ -117,6 +118,14 @@ def match_posts(tracks: DataFrame, corpus: DataFrame) -> DataFrame:
                     "post.*"))
 
 
+def collect_posts(tracks: DataFrame, corpus: DataFrame, store: str, n: int = 30) -> int:
+    """Append the ``n`` newest posts about each track to the stored posts, unless they are there; return how many are new."""
+    kept = cap_posts(match_posts(tracks, corpus), n=n, group=("track", "artist"),
+                     order=(F.col("created_at").desc(), F.col("post_id").desc()))
+    posts = kept.select("track", "artist", "search", "post_id", "created_at", F.col("text").alias("tweet"))
+    return append_new(posts, store, ["track", "artist", "post_id"])
+
+
 def utc_date(ts) -> F.Column:
     """The UTC calendar date of an instant, independent of the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -62,7 +62,8 @@ def _all_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     return pl.search_tracks(pl.playlist_items(tables.playlist_snapshots(spark, base_dir)))
 
 
-def _latest_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+def latest_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The titles and first artists in each playlist's latest snapshot."""
     latest = pl.latest_snapshots(tables.playlist_snapshots(spark, base_dir))
     return pl.search_tracks(pl.playlist_items(latest))
 
@@ -161,16 +162,17 @@ def post_publish(spark: SparkSession, base_dir: str, track: str | None = HOT_TRA
 def post_collection(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Collect the 30 newest matching posts for every track of each
     playlist's latest snapshot and append those not yet in the stored-posts store."""
-    matches = ops.match_posts(_latest_tracks(spark, base_dir), tables.post_corpus(spark, base_dir))
-    kept = ops.cap_posts(matches, n=30, group=("track", "artist"),
-                         order=(F.col("created_at").desc(), F.col("post_id").desc()))
-    out = kept.select("track", "artist", "search", "post_id", "created_at",
-                      F.col("text").alias("tweet"))
     store = f"{store_dir or work_dir(spark, 'post_collection')}/stored_posts"
-    files.append_new(out, store, ["track", "artist", "post_id"])
+    ops.collect_posts(latest_tracks(spark, base_dir), tables.post_corpus(spark, base_dir), store)
     return spark.read.parquet(store)
 
 
+LATEST_TITLES_SQL = f"""
+SELECT DISTINCT item.track.name AS track FROM ({PLAYLIST_ITEMS_SQL})
+WHERE item.track.name IS NOT NULL AND item.track.artists[1].name IS NOT NULL AND snapshot_id IN (
+  SELECT arg_max(snapshot_id, (fetched_at, snapshot_id)) FROM playlist_snapshots GROUP BY playlist_id)
+"""
+
 POST_COLLECTION_SQL = """
 WITH latest AS (SELECT arg_max(snapshot_id, (fetched_at, snapshot_id)) AS snapshot_id
                 FROM playlist_snapshots GROUP BY playlist_id),
