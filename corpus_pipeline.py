@@ -11,7 +11,8 @@ again.  All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,26 @@ from chartpulse.session import work_dir
 from chartpulse.sources.tables import table_path
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def keeping_other_columns(stage: Callable) -> Callable:
+    """Run a stage with all columns beside those of ``documents`` under names that can't clash with its own."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [c if c in COLUMNS else f"other_column_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).toDF(*docs.columns)
+    return run_stage
+
+
+@keeping_other_columns
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality network rejects."""
     scored = quality.score_quality(docs, queries.trained_quality(spark, sf_dir))
     return scored.where(F.col("quality") >= queries.GOOD).select(docs.columns)
 
 
+@keeping_other_columns
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of close fingerprints.
 
@@ -51,6 +66,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return left.union(docs.join(repeated, same, "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
+@keeping_other_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document has.
 
@@ -76,6 +92,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return left.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+@keeping_other_columns
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words, or all words, of a benchmark item."""
     found = decontaminate.find_contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
