@@ -20,11 +20,13 @@ _CUT = "\x00"
 
 
 class TextEncoder:
-    """Encodes texts to unsigned 32-bit ids; special strings in a text are ordinary text."""
+    """Encodes texts to unsigned 32-bit ids, as the tokenizer does without adding special tokens."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # A byte-level token has one character for each byte.
+        self.sizes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -32,6 +34,16 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(segments, add_special_tokens=False)
         return {s: np.array(e.ids, dtype="<u4").tobytes() for s, e in zip(segments, found)}
 
+    def _ids_in_a_row(self, segments: list[str]) -> dict[str, bytes]:
+        """Encode segments as one text, which takes less time; each has to start with a single space or line break."""
+        if not segments:
+            return {}
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(segments)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.cumsum([len(s.encode()) for s in segments])
+        places = [0, *(4 * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)).tolist()]
+        raw = ids.tobytes()
+        return {s: raw[start:end] for s, start, end in zip(segments, places, places[1:])}
+
     def _recall(self, segments: set[str]) -> set[str]:
         """Take what was known before into ``known``; return the rest."""
         found = {s: self.older[s] for s in segments if s in self.older}
@@ -42,13 +54,20 @@ class TextEncoder:
         """A mark after a letter is a token of its own, so words are encoded once for all marks."""
         marked = {s: s[:-1] for s in segments if s[-1] in _MARKS and len(s) > 2 and s[-2] < "\u0250" and s[-2].isalpha()}
         plain = (segments - marked.keys()) | set(_MARKS) | set(marked.values())
-        self.known.update(self._ids(list(self._recall({s for s in plain if s not in self.known}))))
+        new = self._recall({s for s in plain if s not in self.known})
+        row = [s for s in new if s[0] in " \n"]
+        self.known.update(self._ids_in_a_row(row))
+        self.known.update(self._ids(list(new.difference(row))))
         self.known.update({s: self.known[word] + self.known[s[-1]] for s, word in marked.items()})
 
-    @staticmethod
-    def _odd(segment: str) -> bool:
-        """Whether white space may touch white space at an end of the segment."""
-        return not segment or segment[-1].isspace() or segment[1:2].isspace() or _CUT in segment
+    def _odd(self, segments: set[str]) -> set[str]:
+        """Segments at whose ends white space may touch white space, or that hold a special string."""
+        odd = {s for s in segments if not s or s[-1].isspace() or s[1:2].isspace() or _CUT in s}
+        everything = _CUT.join(segments)
+        for special in self.special:
+            if special in everything:
+                odd |= {s for s in segments if special in s}
+        return odd
 
     @staticmethod
     def _joined(segments: list[str]) -> list[str]:
@@ -67,28 +86,25 @@ class TextEncoder:
             self.older, self.known = self.known, {}
         known = self.known
 
-        def looked_up(segments: list[str]) -> list:
-            """The ids of each segment; the segment itself where they aren't known."""
-            return list(map(known.get, segments, segments))
-
-        def unknown(values: list[list]) -> set[str]:
-            return self._recall({v for found in values for v in found if type(v) is str})
-
-        values = [looked_up([text] if _CUT in text else text.replace(" ", _CUT + " ").replace("\n", _CUT + "\n").split(_CUT))
-                  for text in texts]
-        new = unknown(values)
-        odd = {s for s in new if self._odd(s)}
-        if odd:  # never remembered, so that they are noticed each time
-            for i, found in enumerate(values):
-                if any(type(v) is str and v in odd for v in found) and _CUT not in texts[i]:
-                    cut = texts[i].replace(" ", _CUT + " ").replace("\n", _CUT + "\n").split(_CUT)
-                    values[i] = looked_up(self._joined(cut))
-            new = unknown(values)
-            odd = {s for s in new if self._odd(s)}
-        passing = self._ids(list(odd))
+        def unknown(cut: list[list[str]]) -> set[str]:
+            return self._recall(set().union(*cut).difference(known))
+
+        cut = [[text] if _CUT in text else text.replace(" ", _CUT + " ").replace("\n", _CUT + "\n").split(_CUT) for text in texts]
+        new = unknown(cut)
+        odd = self._odd(new)
+        if odd:
+            joined = [i for i, segments in enumerate(cut) if not odd.isdisjoint(segments)]
+            for i in joined:
+                cut[i] = self._joined(cut[i])
+            new = (new - odd) | unknown([cut[i] for i in joined])
+            odd = self._odd(new)
         self._learn(new - odd)
-        return [np.frombuffer(b"".join([v if type(v) is bytes else known[v] if v in known else passing[v] for v in found]), dtype="<u4")
-                for found in values]
+        # Odd segments are never remembered, so that they are noticed each time.
+        known.update(self._ids(list(odd)))
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, segments)), dtype="<u4") for segments in cut]
+        for segment in odd:
+            del known[segment]
+        return ids
 
 
 _encoders: dict[int, TextEncoder] = {}

@@ -33,7 +33,6 @@ def tokenizer_path():
 @pytest.fixture(scope="module")
 def encoded(tokenizer_path):
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
     return lambda text: np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, dtype="<u4")
 
 
