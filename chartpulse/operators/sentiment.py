@@ -50,12 +50,21 @@ LEXICON_PARTS = 1024
 _ENTRY_TYPE = "struct<role:string,weight:double>"
 
 
+# A lexicon whose terms take more bytes is joined with the texts' tokens instead.
+BROADCAST_BYTES = 32 << 20
+
+
 @dataclass
 class Lexicon:
-    """One named lexicon as a table of one row, which scoring puts beside every text."""
+    """One named lexicon.
+
+    A small one is a table of one row, which scoring puts beside every text;
+    a large one has a row for each term.
+    """
 
     name: str
-    table: DataFrame            # _lexicon: array of map<term, struct<role, weight>>
+    table: DataFrame            # _lexicon: array of map<term, struct<role, weight>>; or term, entry
+    small: bool = True
 
 
 def _part(term: Column) -> Column:
@@ -69,13 +78,16 @@ def load_lexicon(lexicon: DataFrame, name: str) -> Lexicon:
     (by role, then weight) counts."""
     entries = (lexicon.filter((F.col("lexicon") == name) & F.col("term").isNotNull())
                .groupBy(F.lower("term").alias("term")).agg(F.max(F.struct("role", "weight")).alias("entry")))
+    checkpoint_root(lexicon.sparkSession)  # makes sure that there is a checkpoint folder
+    entries = entries.checkpoint()
+    if (entries.agg(F.sum(F.octet_length("term") + 32)).first()[0] or 0) > BROADCAST_BYTES:
+        return Lexicon(name, entries, small=False)
     parts = entries.groupBy(_part(F.col("term")).alias("part")).agg(
         F.map_from_entries(F.collect_list(F.struct("term", "entry"))).alias("terms"))
     row = parts.agg(F.map_from_entries(F.collect_list(F.struct("part", "terms"))).alias("parts"))
     nothing = F.create_map().cast(f"map<string,{_ENTRY_TYPE}>")
     table = row.select(F.transform(F.sequence(F.lit(0), F.lit(LEXICON_PARTS - 1)),
                                    lambda i: F.coalesce(F.try_element_at("parts", i), nothing)).alias("_lexicon"))
-    checkpoint_root(lexicon.sparkSession)  # makes sure that there is a checkpoint folder
     return Lexicon(name, table.checkpoint())
 
 
@@ -89,10 +101,24 @@ def _with_entries(df: DataFrame, text_col: str, lexicon: Lexicon, tokens_of, low
                   entries_col: str) -> DataFrame:
     """Add an array of lexicon entries aligned with ``tokens_of(text)``.
 
-    The lexicon is one broadcast row, so neither a batch nor a stream is
-    shuffled for the lookup."""
+    A small lexicon is one broadcast row, so nothing is shuffled for the
+    lookup.  With a large one, the distinct terms of each distinct text are
+    joined with it, and what is found comes back as one map for each text."""
+    def term_of(token):
+        return token if lower_tokens else F.lower(token)
+
+    if not lexicon.small:
+        key = ["_text_key", "_text_key2"]
+        keyed = df.withColumns({key[0]: F.xxhash64(text_col), key[1]: F.xxhash64(F.lit(1), text_col)})
+        found = (keyed.select(*key, F.explode(F.transform(tokens_of(F.col(text_col)), term_of)).alias("term")).distinct()
+                 .join(lexicon.table, "term").groupBy(*key)
+                 .agg(F.map_from_entries(F.collect_list(F.struct("term", "entry"))).alias("_found")))
+        return (keyed.join(found, key, "left")
+                .withColumn(entries_col, F.transform(tokens_of(F.col(text_col)), lambda t: F.try_element_at("_found", term_of(t))))
+                .drop(*key, "_found"))
+
     def look(token):
-        term = token if lower_tokens else F.lower(token)
+        term = term_of(token)
         return F.try_element_at(F.get("_lexicon", _part(term)), term)
     return (df.crossJoin(F.broadcast(lexicon.table))
             .withColumn(entries_col, F.transform(tokens_of(F.col(text_col)), look)).drop("_lexicon"))
@@ -247,7 +273,7 @@ def aspect_terms(scored: DataFrame, exclude: DataFrame, k: int = 10, label_col:
     per_post = scored.select(
         "track", F.col(label_col).alias("_label"),
         F.explode(F.array_except(F.array_distinct(terms(F.col(text_col))), own)).alias("term"))
-    per_post = per_post.join(F.broadcast(exclude.select("term").distinct()), "term", "left_anti")
+    per_post = per_post.join(exclude.select("term").distinct(), "term", "left_anti")
     counts = per_post.groupBy("track", "term").agg(
         F.count_if(F.col("_label") == "Positive").alias("positive_posts"),
         F.count_if(F.col("_label") == "Negative").alias("negative_posts"))

@@ -179,3 +179,24 @@ def test_repeated_lexicon_terms_are_tolerated(spark):
     r = sent.score_valence(df, sent.load_lexicon(lex, "valence")).first()
     assert r["vader_sentiment_score"] == pytest.approx(ref.valence(
         "good good bad", {"good": ("word", 1.9), "bad": ("word", -2.5)}), abs=1e-4)
+
+
+def test_a_large_lexicon_gives_the_same_scores(spark, small_dir, monkeypatch):
+    from chartpulse.operators import sentiment
+    from chartpulse.sources import tables
+    posts = tables.stored_posts(spark, small_dir).select("_id", F.col("tweet").alias("processed_text"))
+    found = []
+    for size in (sentiment.BROADCAST_BYTES, 0):
+        monkeypatch.setattr(sentiment, "BROADCAST_BYTES", size)
+        both = sentiment.load_lexicons(tables.sentiment_lexicon(spark, small_dir), (sentiment.VALENCE, sentiment.POLARITY))
+        assert all(lexicon.small == (size > 0) for lexicon in both.values())
+        scored = sentiment.score_polarity(sentiment.score_valence(posts, both[sentiment.VALENCE]), both[sentiment.POLARITY])
+        found.append(sorted(map(repr, scored.collect())))
+    assert found[0] == found[1]
+
+
+def test_digits_go_but_words_stay(spark):
+    from chartpulse.functions.text import strip_digits
+    rows = spark.createDataFrame([("top 40 hit4u ٣",), ("",), (None,)], "t string")
+    assert [r[0] for r in rows.select(strip_digits(F.col("t"))).collect()][1:] == ["", None]
+    assert not any(c in "0123456789" for c in rows.select(strip_digits(F.col("t"))).first()[0])
