@@ -28,8 +28,8 @@ from chartpulse.session import work_dir
 CLASSES, STATES = 4096, 8
 # Words of a training sequence; long texts are cut into several.
 _SEQUENCE = 64
-# Texts from which the states take their starting values, and the longest of them in bytes.
-STARTING_TEXTS, STARTING_BYTES = 600, 20_000
+# Distinct texts from which the states take their starting values, and the characters taken from each.
+STARTING_TEXTS, STARTING_LENGTH = 600, 10_000
 _STARTING_PASSES, _PASSES = 12, 2
 _BLOCK_BYTES = 6 << 20
 _HASHED_BYTES = 2 << 20
@@ -95,17 +95,25 @@ class HiddenStates:
         return cls((start + 1) / (start + 1).sum(), (move + 1) / (move + 1).sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
-def expected_counts(model: HiddenStates, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One Baum-Welch pass over a stream of words, cut into sequences: start, move and emit counts."""
-    n, states = -(-len(classes) // _SEQUENCE), len(model.start)
-    padded = np.zeros(n * _SEQUENCE, dtype=np.int64)
-    padded[:len(classes)] = classes
-    real = (np.arange(n * _SEQUENCE) < len(classes)).reshape(n, _SEQUENCE).T
+def expected_counts(model: HiddenStates, classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One Baum-Welch pass over the words of some texts: start, move and emit counts.
+
+    Sequences begin where texts begin.  Those that go on in a long text start
+    from the states' usual shares, and don't count for the start."""
+    parts = -(-lengths // _SEQUENCE)
+    first = np.zeros(parts.sum(), dtype=bool)
+    first[np.cumsum(parts) - parts] = True
+    n, states = len(first), len(model.start)
+    place = np.arange(len(classes)) + np.repeat((np.cumsum(parts) - parts) * _SEQUENCE - (np.cumsum(lengths) - lengths), lengths)
+    padded, filled = np.zeros(n * _SEQUENCE, dtype=np.int64), np.zeros(n * _SEQUENCE, dtype=bool)
+    padded[place], filled[place] = classes, True
+    real = filled.reshape(n, _SEQUENCE).T
     seen = model.emit[padded.reshape(n, _SEQUENCE).T]
     seen[~real] = 1
+    usual = np.linalg.matrix_power(model.move, 256)[0]
     forward = np.empty_like(seen)
     scale = np.empty((_SEQUENCE, n, 1))
-    now = np.broadcast_to(model.start, (n, states))
+    now = np.where(first[:, None], model.start, usual)
     for t in range(_SEQUENCE):
         now = (now @ model.move if t else now) * seen[t]
         scale[t] = now.sum(axis=1, keepdims=True)
@@ -121,7 +129,7 @@ def expected_counts(model: HiddenStates, classes: np.ndarray) -> tuple[np.ndarra
     forward[0] *= later
     weight = (forward * real[:, :, None]).transpose(1, 0, 2).reshape(-1, states)
     emit = np.stack([np.bincount(padded, weight[:, k], CLASSES) for k in range(states)], axis=1)
-    return forward[0].sum(axis=0), move * model.move, emit
+    return forward[0][first].sum(axis=0), move * model.move, emit
 
 
 def sequence_log10(model: HiddenStates, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -168,22 +176,28 @@ def word_counts(texts: DataFrame) -> DataFrame:
 def train_states(texts: DataFrame, class_counts: np.ndarray) -> HiddenStates:
     """Fit the hidden states to a column of texts.
 
-    Starting values come from a bounded sample of shorter texts; then every
-    pass goes over all texts.  Expected counts are summed on the executors;
-    only the model itself, whose size is fixed, reaches the driver.
+    Starting values come from a bounded sample of distinct texts, of long ones
+    a piece from anywhere; then every pass goes over all texts.  Expected
+    counts are summed on the executors; only the model itself, whose size is
+    fixed, reaches the driver.
     """
-    size = F.octet_length("text")
-    sample = [r["text"].encode() for r in texts.where((size > 0) & (size <= STARTING_BYTES))
-              .orderBy(F.xxhash64("text"), "text").limit(STARTING_TEXTS).collect()]
+    # Each text has one end mark, in a class of its own.  About four times the texts needed are looked at.
+    share = min(1.0, 4 * STARTING_TEXTS / max(class_counts[0], 1))
+    begin = 1 + F.pmod(F.xxhash64(F.lit(1), "text"), F.greatest(F.length("text") - STARTING_LENGTH, F.lit(1))).cast("int")
+    pieces = (texts.where((F.length("text") > 0) & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))))
+              .select(F.substr("text", begin, F.lit(STARTING_LENGTH)).alias("piece")).distinct())
+    sample = [r["piece"].encode() for r in pieces.orderBy(F.xxhash64("piece"), "piece").limit(STARTING_TEXTS).collect()] or [b""]
+    hashes, lengths = word_hashes(sample)
+    together = _classes(hashes)
     random = np.random.default_rng(5)
-    sampled = [_classes(word_hashes([t])[0]) for t in sample]
-    together = np.concatenate(sampled) if sampled else np.zeros(1, dtype=np.int64)
-    # Each state starts out with the words of a few texts.
-    emit = np.stack([np.bincount(np.concatenate([sampled[i] for i in random.integers(0, len(sampled), 3)]) if sampled else together,
-                                 minlength=CLASSES) for _ in range(STATES)], axis=1).astype(float)
+    sampled = np.split(together, np.cumsum(lengths)[:-1])
+    # Each state starts out with the words of a few texts, and with its own liking for each class.
+    emit = np.stack([np.bincount(np.concatenate([sampled[i] for i in random.integers(0, len(sampled), 3)]), minlength=CLASSES)
+                     for _ in range(STATES)], axis=1).astype(float)
+    emit += random.exponential(size=emit.shape) * 200 * (class_counts / max(class_counts.sum(), 1))[:, None]
     model = HiddenStates.from_counts(np.ones(STATES), np.eye(STATES) * 500, emit, class_counts)
     for _ in range(_STARTING_PASSES):
-        model = HiddenStates.from_counts(*expected_counts(model, together), class_counts)
+        model = HiddenStates.from_counts(*expected_counts(model, together, lengths), class_counts)
 
     for _ in range(_PASSES):
         sent = texts.sparkSession.sparkContext.broadcast(model)
@@ -191,7 +205,8 @@ def train_states(texts: DataFrame, class_counts: np.ndarray) -> HiddenStates:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = None
             for held in _batches(batches):
-                found = expected_counts(sent.value, _classes(word_hashes(held)[0]))
+                hashes, lengths = word_hashes(held)
+                found = expected_counts(sent.value, _classes(hashes), lengths)
                 sums = found if sums is None else [a + b for a, b in zip(sums, found)]
             if sums is not None:
                 rows = np.concatenate([sums[0][None, :], sums[1], sums[2]])
