@@ -28,6 +28,8 @@ from chartpulse.session import work_dir
 CLASSES, STATES = 4096, 8
 # Words of a training sequence; long texts are cut into several.
 _SEQUENCE = 64
+# Sequences that go through the recursions together, which bounds their memory.
+_TOGETHER = 4096
 # Distinct texts from which the states take their starting values, and the characters taken from each.
 STARTING_TEXTS, STARTING_LENGTH = 600, 10_000
 _STARTING_PASSES, _PASSES = 12, 2
@@ -103,14 +105,25 @@ def expected_counts(model: HiddenStates, classes: np.ndarray, lengths: np.ndarra
     parts = -(-lengths // _SEQUENCE)
     first = np.zeros(parts.sum(), dtype=bool)
     first[np.cumsum(parts) - parts] = True
-    n, states = len(first), len(model.start)
     place = np.arange(len(classes)) + np.repeat((np.cumsum(parts) - parts) * _SEQUENCE - (np.cumsum(lengths) - lengths), lengths)
-    padded, filled = np.zeros(n * _SEQUENCE, dtype=np.int64), np.zeros(n * _SEQUENCE, dtype=bool)
-    padded[place], filled[place] = classes, True
-    real = filled.reshape(n, _SEQUENCE).T
-    seen = model.emit[padded.reshape(n, _SEQUENCE).T]
-    seen[~real] = 1
+    padded = np.full(len(first) * _SEQUENCE, -1, dtype=np.int16)
+    padded[place] = classes
+    padded = padded.reshape(-1, _SEQUENCE)
     usual = np.linalg.matrix_power(model.move, 256)[0]
+    sums = [np.zeros(len(model.start)), np.zeros_like(model.move), np.zeros_like(model.emit)]
+    for at in range(0, len(first), _TOGETHER):
+        some = slice(at, at + _TOGETHER)
+        for total, found in zip(sums, _expected(model, padded[some], first[some], usual)):
+            total += found
+    return tuple(sums)
+
+
+def _expected(model: HiddenStates, classes: np.ndarray, first: np.ndarray, usual: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts of sequences of equal length, whose ends may be filled up with -1."""
+    n, states = len(classes), len(model.start)
+    real = classes.T >= 0
+    seen = model.emit[np.maximum(classes, 0).T]
+    seen[~real] = 1
     forward = np.empty_like(seen)
     scale = np.empty((_SEQUENCE, n, 1))
     now = np.where(first[:, None], model.start, usual)
@@ -127,8 +140,8 @@ def expected_counts(model: HiddenStates, classes: np.ndarray, lengths: np.ndarra
         move += (forward[t - 1] * real[t][:, None]).T @ ahead
         later = ahead @ model.move.T
     forward[0] *= later
-    weight = (forward * real[:, :, None]).transpose(1, 0, 2).reshape(-1, states)
-    emit = np.stack([np.bincount(padded, weight[:, k], CLASSES) for k in range(states)], axis=1)
+    words = classes.T[real]
+    emit = np.stack([np.bincount(words, forward[:, :, k][real], CLASSES) for k in range(states)], axis=1)
     return forward[0][first].sum(axis=0), move * model.move, emit
 
 
