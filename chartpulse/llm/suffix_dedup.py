@@ -49,7 +49,7 @@ SIEVE_BITS = 27
 BUCKET_RECORDS = 60_000
 # Stretches that are taken apart into windows at a time.
 _PIECE = 8192
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 5 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
