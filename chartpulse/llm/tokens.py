@@ -14,7 +14,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Distinct segments that a worker gathers before it forgets those not used since the last time.
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 _MARKS = ".,;:!?"
 _CUT = "\x00"
 
