@@ -137,3 +137,37 @@ def export_rows(items: DataFrame) -> DataFrame:
         F.col("item.is_local").cast("string").alias("is_local"),
         F.col("item.primary_color").alias("primary_color"),
         F.to_json("item.track").alias("track")))
+
+
+def suggest_tracks(snapshots: DataFrame, k: int = 10) -> DataFrame:
+    """Per playlist, the ``k`` tracks it lacks that other playlists list most often together with its own.
+
+    A playlist's own tracks are those of its latest snapshot.  A track scores
+    one for each of them beside it, in every snapshot of another playlist.
+    The scores come from how often two tracks share a snapshot at all, less
+    the playlist's own snapshots; so work grows with the length of the
+    snapshots, and playlists are never compared with each other.
+    Returns ``playlist_id, pos, track_id, score, playlists``.
+    """
+    ids = F.array_sort(F.array_distinct(F.filter("tracks.items.track.id", lambda i: i.isNotNull())))
+    listed = (snapshots.select("snapshot_id", "playlist_id", "fetched_at", F.coalesce(ids, F.array().cast("array<string>")).alias("ids"))
+              .dropDuplicates(["snapshot_id"]))
+    # Snapshots between which a playlist didn't change are one row.
+    lists = listed.groupBy("playlist_id", "ids").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("fetched_at", "snapshot_id")).alias("last"))
+    latest = lists.groupBy("playlist_id").agg(F.max_by("ids", "last").alias("own"))
+
+    together = (lists.select(F.explode("ids").alias("own_id"), "ids", "n").select("own_id", F.explode("ids").alias("track_id"), "n")
+                .filter(F.col("own_id") != F.col("track_id")).groupBy("own_id", "track_id").agg(F.sum("n").alias("n")))
+    scores = (latest.select("playlist_id", F.explode("own").alias("own_id")).join(together, "own_id")
+              .groupBy("playlist_id", "track_id").agg(F.sum("n").alias("score")))
+    # What the playlist's own snapshots, old ones included, have added to its scores.
+    itself = (lists.join(latest, "playlist_id")
+              .select("playlist_id", "own", F.explode("ids").alias("track_id"), (F.size(F.array_intersect("ids", "own")) * F.col("n")).alias("n"))
+              .groupBy("playlist_id", "track_id").agg(F.sum("n").alias("itself"), F.max(F.array_contains("own", F.col("track_id"))).alias("is_own")))
+    playlists = itself.groupBy("track_id").agg(F.count(F.lit(1)).alias("playlists"))
+    others = (scores.join(itself, ["playlist_id", "track_id"], "left").filter(~F.coalesce("is_own", F.lit(False)))
+              .withColumn("score", F.col("score") - F.coalesce("itself", F.lit(0))).filter(F.col("score") > 0))
+    order = Window.partitionBy("playlist_id").orderBy(F.col("score").desc(), "track_id")
+    return (others.withColumn("pos", F.row_number().over(order)).filter(F.col("pos") <= k).join(playlists, "track_id")
+            .select("playlist_id", "pos", "track_id", "score",
+                    (F.col("playlists") - F.col("itself").isNotNull().cast("int")).alias("playlists")))

@@ -255,6 +255,24 @@ def label_agreement(scored: DataFrame, a: str = "vader_sentiment", b: str = "tex
     return agg.withColumn("agree_share", (F.col("agree") / F.col("n")).cast("double"))
 
 
+def author_balance(labelled: DataFrame, label_col: str = "label") -> DataFrame:
+    """Per track: the mood counted by posts, and with one vote for each author.
+
+    ``labelled`` has a row for each post about a track; posts without an
+    author are left out.  An author's vote is split by the labels of their
+    posts on the track.  Where a few accounts post most, the two moods differ."""
+    from chartpulse.functions.labels import NEGATIVE, POSITIVE
+    authors = labelled.filter(F.col("author").isNotNull()).groupBy("track", "artist", "author").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(label_col) == POSITIVE).alias("positive"),
+        F.count_if(F.col(label_col) == NEGATIVE).alias("negative"))
+    posts = F.sum("n")
+    return authors.groupBy("track", "artist").agg(
+        posts.alias("posts"), F.count(F.lit(1)).alias("authors"),
+        (F.sum("positive") / posts).alias("positive_share"), (F.sum("negative") / posts).alias("negative_share"),
+        F.avg(F.col("positive") / F.col("n")).alias("balanced_positive"), F.avg(F.col("negative") / F.col("n")).alias("balanced_negative"),
+        (F.max("n") / posts).alias("top_author_share"))
+
+
 def aspect_terms(scored: DataFrame, exclude: DataFrame, k: int = 10, label_col: str = "vader_sentiment",
                  text_col: str = "processed_text") -> DataFrame:
     """The aspects of each track that posts like and dislike most.

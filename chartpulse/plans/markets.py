@@ -6,11 +6,16 @@ tables; the test suite runs them in DuckDB and compares.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chartpulse.operators import catalog, markets
+from chartpulse.operators import catalog, hits, markets, networks
 from chartpulse.operators import charts as ops
 from chartpulse.plans.playlists import LATEST_CATALOG_SQL, PLAYLIST_ITEMS_SQL
+from chartpulse.session import work_dir
 from chartpulse.sources import tables
 
 MULTI_MARKET_NUMBER_ONES_SQL = """
@@ -99,3 +104,51 @@ SELECT snapshot_id, playlist_id, fetched_at, count(track_id) AS tracks, count(ra
        count(*) FILTER (ever > 0) AS ever_charted
 FROM s LEFT JOIN m USING (snapshot_id) GROUP BY ALL
 """
+
+
+def collaboration_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which charting artists work together, the circles they form, and who connects them."""
+    return networks.collaboration_network(tables.charts(spark, base_dir))
+
+
+# All columns but the influence, which is the solution of a system of equations.
+COLLABORATION_NETWORK_FIXED_SQL = r"""
+WITH RECURSIVE s AS (SELECT row_number() OVER () AS song, list_distinct(list_filter(list_transform(string_split(artist, ', '),
+                         lambda p: trim(p)), lambda p: p <> '')) AS names
+           FROM (SELECT DISTINCT title, artist FROM chart_entries WHERE chart = 'top200' AND artist IS NOT NULL)),
+n AS (SELECT song, unnest(names) AS name FROM s WHERE len(names) > 1),
+l AS (SELECT DISTINCT a.name, b.name AS partner FROM n a JOIN n b ON a.song = b.song AND a.name <> b.name),
+reach AS (SELECT name, partner AS other FROM l UNION SELECT reach.name, l.partner FROM reach JOIN l ON l.name = reach.other)
+SELECT name AS artist, (SELECT count(*) FROM l WHERE l.name = r.name) AS partners,
+       (SELECT count(*) FROM n WHERE n.name = r.name) AS joint_songs, min(other) AS circle
+FROM reach r GROUP BY name
+"""
+
+
+def hit_prediction(spark: SparkSession, base_dir: str, year: int = 2021, out_dir: str | None = None) -> DataFrame:
+    """Give every chart debut of a year its probability of reaching the market's top 50.
+
+    The model learns from the debuts before that year and from what had become
+    of them by then.  It is saved to ``out_dir``/model and loaded back."""
+    start = dt.date(year, 1, 1)
+    out = out_dir or work_dir(spark, "hit_prediction")
+    # Read for fitting and for the result.
+    hits.debuts(tables.charts(spark, base_dir), start).write.mode("overwrite").parquet(f"{out}/debuts")
+    songs = spark.read.parquet(f"{out}/debuts")
+    model = hits.fit_hits(songs.filter(F.col("debut_date") < F.lit(start)))
+    if model is not None:
+        model.write().overwrite().save(f"{out}/model")
+        model = PipelineModel.load(f"{out}/model")
+    return (hits.hit_probability(model, songs.filter(F.year("debut_date") == year))
+            .select("region", "title", "artist", "debut_date", "debut_rank", "hit", "probability"))
+
+
+# All columns but the probability, which comes from the fitted model.
+HIT_PREDICTION_FIXED_SQL = """
+WITH r AS (SELECT region, title, artist, date, rank FROM chart_entries WHERE chart = 'top200'),
+d AS (SELECT region, title, artist, min(date) AS debut_date, arg_min(rank, (date, rank)) AS debut_rank FROM r GROUP BY ALL)
+SELECT region, title, artist, debut_date, debut_rank, EXISTS (
+         SELECT 1 FROM r WHERE r.region = d.region AND r.title = d.title AND r.artist IS NOT DISTINCT FROM d.artist
+                           AND r.date > d.debut_date AND r.rank <= 50) AS hit
+FROM d WHERE debut_rank > 50 AND year(debut_date) = 2021 AND debut_date > (SELECT min(date) FROM r WHERE r.region = d.region)
+"""

@@ -214,3 +214,22 @@ def land_playlists(spark: SparkSession, snapshots: DataFrame, store_path: str) -
     many rows were appended (0 for snapshots landed before)."""
     flat = pl.flatten_items(pl.playlist_items(snapshots))
     return flat, files.append_new(flat, store_path, ["snapshot_id"])
+
+
+def playlist_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every playlist, ten tracks that others list together with its own."""
+    return pl.suggest_tracks(tables.playlist_snapshots(spark, base_dir))
+
+
+PLAYLIST_SUGGESTIONS_SQL = f"""
+WITH s AS (SELECT DISTINCT snapshot_id, playlist_id, fetched_at FROM playlist_snapshots),
+i AS (SELECT DISTINCT snapshot_id, playlist_id, item.track.id AS track_id FROM ({PLAYLIST_ITEMS_SQL}) WHERE item.track.id IS NOT NULL),
+own AS (SELECT playlist_id AS p, track_id FROM i
+        WHERE snapshot_id IN (SELECT arg_max(snapshot_id, (fetched_at, snapshot_id)) FROM s GROUP BY playlist_id)),
+o AS (SELECT p, snapshot_id, count(*) AS n FROM own JOIN i USING (track_id) WHERE p <> playlist_id GROUP BY ALL),
+c AS (SELECT p, track_id, CAST(sum(n) AS BIGINT) AS score FROM o JOIN i USING (snapshot_id)
+      WHERE (p, track_id) NOT IN (SELECT (p, track_id) FROM own) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY p ORDER BY score DESC, track_id) AS pos FROM c)
+SELECT p AS playlist_id, CAST(pos AS INT) AS pos, r.track_id, score, count(DISTINCT i.playlist_id) AS playlists
+FROM r JOIN i ON i.track_id = r.track_id AND i.playlist_id <> p WHERE pos <= 10 GROUP BY ALL
+"""

@@ -58,7 +58,8 @@ FROM stored_posts
 """
 
 
-def _all_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+def all_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The titles and first artists in all playlist snapshots."""
     return pl.search_tracks(pl.playlist_items(tables.playlist_snapshots(spark, base_dir)))
 
 
@@ -69,7 +70,7 @@ def latest_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _matches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.match_posts(_all_tracks(spark, base_dir), tables.post_corpus(spark, base_dir))
+    return ops.match_posts(all_tracks(spark, base_dir), tables.post_corpus(spark, base_dir))
 
 
 def match_posts_to_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,6 +109,17 @@ FROM ({MATCHED_POSTS_SQL}) GROUP BY ALL
 """
 
 
+STREAM_ATTENTION_SPIKES_SQL = f"""
+WITH d AS (SELECT track, artist, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS posts
+           FROM ({MATCHED_POSTS_SQL}) GROUP BY ALL),
+b AS (SELECT d.*, coalesce((SELECT sum(e.posts) FROM d e WHERE e.track = d.track AND e.artist = d.artist
+                                                       AND e.day BETWEEN d.day - 7 AND d.day - 1), 0) / 7 AS baseline FROM d)
+SELECT track, artist, day, posts, baseline FROM b
+WHERE posts >= 5 AND posts >= 2 * baseline
+  AND day >= (SELECT min(CAST(created_at AT TIME ZONE 'UTC' AS DATE)) + 7 FROM post_corpus)
+"""
+
+
 def cap_posts_per_track(spark: SparkSession, base_dir: str) -> DataFrame:
     """At most the 30 newest stored posts per (track, artist)."""
     return ops.cap_posts(tables.stored_posts(spark, base_dir), n=30)
@@ -232,11 +244,21 @@ FROM s GROUP BY ALL
 """
 
 
-def weekly_track_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per playlist track and week: the valence-label mix of matching posts."""
+def _labelled_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The posts about playlist tracks with their valence ``label``."""
     lex = sent.load_lexicon(tables.sentiment_lexicon(spark, base_dir), sent.VALENCE)
     m = _matches(spark, base_dir).withColumn("processed_text", clean_text(F.col("text")))
-    scored = sent.score_valence(m, lex, label_col="label")
+    return sent.score_valence(m, lex, label_col="label")
+
+
+def author_balanced_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per playlist track, the audience's mood by posts and by authors, to expose bots and loud accounts."""
+    return sent.author_balance(_labelled_matches(spark, base_dir))
+
+
+def weekly_track_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per playlist track and week: the valence-label mix of matching posts."""
+    scored = _labelled_matches(spark, base_dir)
     week = ops.week_start(ops.utc_date(F.col("created_at")))
     agg = scored.groupBy("track", "artist", week.alias("week")).agg(
         F.count(F.lit(1)).alias("posts"),

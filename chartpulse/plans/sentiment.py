@@ -123,6 +123,19 @@ WEEKLY_TRACK_SENTIMENT_SQL = WEEKLY_TRACK_SENTIMENT_SQL_TEMPLATE.replace("$SCORE
     "$DOCS", "SELECT row_number() OVER () AS doc, track, artist, created_at, "
     + CLEAN_TEXT_SQL_EXPR.replace("$TEXT", "text") + f" AS t FROM ({MATCHED_POSTS_SQL})"))
 
+AUTHOR_BALANCED_SENTIMENT_SQL = """
+WITH s AS ($SCORED),
+a AS (SELECT track, artist, author, count(*) AS n, count(*) FILTER (vader_sentiment = 'Positive') AS pos,
+             count(*) FILTER (vader_sentiment = 'Negative') AS neg
+      FROM s WHERE author IS NOT NULL GROUP BY ALL)
+SELECT track, artist, CAST(sum(n) AS BIGINT) AS posts, count(*) AS authors, sum(pos) / sum(n) AS positive_share,
+       sum(neg) / sum(n) AS negative_share, avg(pos / n) AS balanced_positive, avg(neg / n) AS balanced_negative,
+       max(n) / sum(n) AS top_author_share
+FROM a GROUP BY track, artist
+""".replace("$SCORED", LEXICON_SCORES_SQL.replace(
+    "$DOCS", "SELECT row_number() OVER () AS doc, track, artist, author, "
+    + CLEAN_TEXT_SQL_EXPR.replace("$TEXT", "text") + f" AS t FROM ({MATCHED_POSTS_SQL})"))
+
 TRACK_SENTIMENT_VS_RANK_CHANGE_SQL = f"""
 WITH w AS ({WEEKLY_TRACK_SENTIMENT_SQL}),
 r0 AS (SELECT title AS track, CAST(date_trunc('week', date) AS DATE) AS week, min(rank) AS best_rank
