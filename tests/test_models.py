@@ -58,9 +58,9 @@ def test_classifier_accuracy_and_reload(spark, mid_dir, tmp_path):
     counts = plans.sentiment_model_training(spark, mid_dir, model_dir=str(tmp_path)).collect()
     train = plans.labelled_rows(spark, mid_dir, "training")
     assert sum(r["training_rows"] for r in counts) == train.count()
-    model = clf.load_model(str(tmp_path / "svm"))
+    model = clf.load_model(spark, str(tmp_path / "svm"))
     preds = plans.predict_sentiment(spark, mid_dir)
-    labels = set(clf.model_labels(model))
+    labels = set(model.labels)
     rows = preds.collect()
     assert all(r["prediction"] in labels for r in rows)
     assert sum(r["prediction"] == r["sentiment"] for r in rows) >= 0.6 * len(rows)
@@ -118,14 +118,35 @@ def test_reloaded_classifier_predicts_like_the_fitted_one(spark, small_dir, tmp_
     train = plans.labelled_rows(spark, small_dir, "training")
     fitted = clf.fit_classifier(train)
     clf.save_model(fitted, str(tmp_path / "m"))
-    loaded = clf.load_model(str(tmp_path / "m"))
+    loaded = clf.load_model(spark, str(tmp_path / "m"))
     texts = plans.labelled_rows(spark, small_dir, "validation").select("processed_text").distinct()
     a = {r["processed_text"]: r["prediction"] for r in clf.predict(fitted, texts).collect()}
     b = {r["processed_text"]: r["prediction"] for r in clf.predict(loaded, texts).collect()}
-    assert a == b and clf.model_parameters(fitted) == clf.model_parameters(loaded)
+    assert a == b and clf.fingerprint(fitted) == clf.fingerprint(loaded)
 
 
 def test_training_counts_match_reference_sql(spark, odd_dir, tmp_path):
     from comparing import diff, duck, rows_of_duck, rows_of_spark
     got = rows_of_spark(plans.sentiment_model_training(spark, odd_dir, model_dir=str(tmp_path)))
     assert not diff(got, rows_of_duck(duck(odd_dir), plans.SENTIMENT_MODEL_TRAINING_SQL))
+
+
+def test_every_training_term_has_its_own_weights(spark, small_dir):
+    train = plans.labelled_rows(spark, small_dir, "training")
+    model = clf.fit_classifier(train)
+    known = train.select(F.explode(clf.terms(F.col("processed_text"))).alias("term")).distinct()
+    assert known.exceptAll(model.terms.select("term")).isEmpty() and model.terms.count() == known.count()
+    assert model.terms.filter(F.size("weights") != len(model.labels)).isEmpty()
+
+
+def test_validation_accuracy(spark, mid_dir):
+    rows = plans.predict_sentiment(spark, mid_dir)
+    assert rows.agg(F.avg((F.col("prediction") == F.col("sentiment")).cast("int"))).first()[0] >= 0.8
+
+
+def test_texts_without_known_terms_get_a_label(spark):
+    train = spark.createDataFrame([("good song", "Positive")] * 3 + [("bad noise", "Negative")] * 3 + [("", "Positive")] * 2,
+                                  "processed_text string, sentiment string")
+    texts = spark.createDataFrame([("good good",), ("so bad",), ("unheard",), ("",), (None,)], "processed_text string")
+    found = {r.processed_text: r.prediction for r in clf.predict(clf.fit_classifier(train), texts).collect()}
+    assert found == {"good good": "Positive", "so bad": "Negative", "unheard": "Positive", "": "Positive", None: "Positive"}
