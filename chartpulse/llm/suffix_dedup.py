@@ -7,8 +7,9 @@ Sorting the suffix at every byte of a large corpus would move it many times
 over, so suffixes that can't match anything are left out first.  Every
 window of ``length`` bytes has an anchor: its short substring with the smallest
 hash.  Equal windows have equal anchors, so a window matters only if another
-document has the same anchor.  A fixed-size sieve remembers the shared ones;
-what it lets through by accident is sorted too and matches nothing.
+document has the same anchor.  A sieve remembers the shared ones; it grows with
+the corpus up to a fixed size.  What it lets through by accident is sorted too
+and matches nothing.
 
 The suffixes that are left are dealt to buckets in order of their anchor's
 leading bytes, at splitters taken from a sample.  Each bucket sorts its
@@ -44,8 +45,8 @@ _ANCHOR = 20
 _STRETCH = 32
 _FIRST = np.iinfo(np.int64).min
 _LAST = np.iinfo(np.uint64).max
-# Bits of the sieve (16 MB), whatever the size of the corpus.
-SIEVE_BITS = 27
+# The sieve has 2 to the power of these many bits (16 to 64 MB): about one for each 8 bytes of text, as far as that goes.
+SIEVE_BITS = 27, 29
 BUCKET_RECORDS = 60_000
 # Stretches that are taken apart into windows at a time.
 _PIECE = 8192
@@ -97,6 +98,11 @@ def stretches(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
     return first, count, least[first]
 
 
+def leading_bits(anchor: np.ndarray, bits: int) -> np.ndarray:
+    """An even number from 0 for each anchor hash.  The hashes are the smallest of many, so their own leading bits are mostly zeros."""
+    return (anchor * np.uint64(_MULTIPLIER)) >> np.uint64(64 - bits)
+
+
 def _anchor_keys(text: np.ndarray, first: np.ndarray, anchor: np.ndarray, length: int) -> np.ndarray:
     """The bytes of each anchor."""
     hashes = _substring_hashes(text, _ANCHOR)
@@ -242,7 +248,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, n
         yield held
 
 
-def _anchor_sieve(texts: DataFrame, length: int, slice_bits: int) -> tuple[np.ndarray, np.ndarray, int]:
+def _anchor_sieve(texts: DataFrame, length: int, slice_bits: int, sieve_bits: int) -> tuple[np.ndarray, np.ndarray, int]:
     """One bit for each hash range; set if anchors in it occur in several documents.
 
     Also returns the leading hash bits of the anchors that have more stretches than
@@ -252,7 +258,7 @@ def _anchor_sieve(texts: DataFrame, length: int, slice_bits: int) -> tuple[np.nd
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _texts(batches):
             found = [stretches(raw, length)[2] for _, _, raw in held]
-            codes = np.concatenate(found) >> np.uint64(32 - slice_bits)
+            codes = leading_bits(np.concatenate(found), 32 + slice_bits)
             doc = np.repeat(np.arange(len(found)), [len(f) for f in found])
             order = np.argsort(codes, kind="stable")
             codes, doc = codes[order], doc[order]
@@ -260,20 +266,21 @@ def _anchor_sieve(texts: DataFrame, length: int, slice_bits: int) -> tuple[np.nd
             several = doc[at] != doc[np.append(at[1:], len(codes)) - 1] if len(at) else np.empty(0, bool)
             codes, times = codes[at], (np.diff(np.append(at, len(codes))) << 1 | several).astype("<u4")
             ends = np.searchsorted(codes >> np.uint64(32), np.arange((1 << slice_bits) + 1))
-            rows = [(k, codes[a:b].astype("<u4").tobytes(), packed(times[a:b]))
+            # The codes are in order, so the steps between them are small.
+            rows = [(k, packed(np.diff(codes[a:b].astype("<u4"), prepend=np.uint32(0))), packed(times[a:b]))
                     for k, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["slice", "codes", "times"])
 
     def mark(key: tuple, table: pa.Table) -> pa.Table:
-        codes = np.concatenate([np.frombuffer(c.as_py(), dtype="<u4") for c in table.column("codes")])
+        codes = np.concatenate([np.cumsum(unpacked(c.as_py(), "<u4"), dtype="<u4") for c in table.column("codes")])
         times = np.concatenate([unpacked(t.as_py(), "<u4") for t in table.column("times")])
         both = np.sort(codes.astype(np.uint64) << np.uint64(32) | times)
         codes, times = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
         at = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))
         shared = (np.diff(np.append(at, len(codes))) > 1) | (np.bitwise_or.reduceat(times, at) & np.uint64(1) == 1)
-        bits = np.zeros(1 << (SIEVE_BITS - slice_bits), dtype=bool)
-        bits[codes[at[shared]] >> np.uint64(32 - SIEVE_BITS + slice_bits)] = True
+        bits = np.zeros(1 << (sieve_bits - slice_bits), dtype=bool)
+        bits[codes[at[shared]] >> np.uint64(32 - sieve_bits + slice_bits)] = True
         total = np.add.reduceat(times >> np.uint64(1), at)
         common = total > BUCKET_RECORDS
         leading = np.uint64(key[0].as_py() << 32) | codes[at[common]]
@@ -282,7 +289,7 @@ def _anchor_sieve(texts: DataFrame, length: int, slice_bits: int) -> tuple[np.nd
 
     marked = (texts.mapInArrow(gather, "slice long, codes binary, times binary")
               .groupBy("slice").applyInArrow(mark, "slice long, bits binary, common binary, records long"))
-    sieve = np.zeros((1 << slice_bits, 1 << (SIEVE_BITS - slice_bits - 3)), dtype=np.uint8)
+    sieve = np.zeros((1 << slice_bits, 1 << (sieve_bits - slice_bits - 3)), dtype=np.uint8)
     common, records = [np.array([_LAST], dtype="<u8")], 0
     for row in marked.toLocalIterator():
         sieve[row["slice"]] = np.frombuffer(row["bits"], dtype=np.uint8)
@@ -293,7 +300,7 @@ def _anchor_sieve(texts: DataFrame, length: int, slice_bits: int) -> tuple[np.nd
 
 def _kept(sieve: np.ndarray, raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first, count, anchor = stretches(raw, length)
-    cell = (anchor >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
+    cell = leading_bits(anchor, len(sieve).bit_length() + 2).astype(np.int64)
     kept = (sieve[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
     return first[kept], count[kept], anchor[kept]
 
@@ -313,11 +320,12 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), F.crc32(F.col("text").cast("binary")).alias("tie"), "text")
     total, rows = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     slice_bits = min(16, max(5, ((total or 0) >> 24).bit_length()))
-    found_sieve, found_common, common_records = _anchor_sieve(texts, length, slice_bits)
+    sieve_bits = min(SIEVE_BITS[1], max(SIEVE_BITS[0], ((total or 0) >> 3).bit_length()))
+    found_sieve, found_common, common_records = _anchor_sieve(texts, length, slice_bits, sieve_bits)
     sieve, common = spark.sparkContext.broadcast(found_sieve), spark.sparkContext.broadcast(found_common)
 
     def is_common(anchor: np.ndarray) -> np.ndarray:
-        leading = anchor >> np.uint64(32 - slice_bits)
+        leading = leading_bits(anchor, 32 + slice_bits)
         return common.value[np.searchsorted(common.value, leading)] == leading
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

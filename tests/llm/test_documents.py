@@ -165,6 +165,13 @@ def test_common_anchors_match_brute_force(docs_of, monkeypatch):
     assert found_spans(suffix_dedup.repeated_passages(docs_of(rows, 5))) == spans_by_brute_force(rows)
 
 
+def test_anchors_fill_the_sieve_evenly():
+    text = np.random.default_rng(3).integers(97, 123, 200_000, dtype=np.uint8)
+    anchor = suffix_dedup.stretches(text, 50)[2]
+    cells = np.bincount(suffix_dedup.leading_bits(anchor, 5).astype(np.int64), minlength=32)
+    assert len(cells) == 32 and cells.min() > 0.7 * cells.mean() and cells.max() < 1.3 * cells.mean()
+
+
 def test_packed_columns_round_trip():
     for kind, values in (("<i8", [-1 << 63, 7, 300]), ("<u4", [0, (1 << 32) - 1]), ("u1", [1, 255])):
         column = np.array(values, dtype=kind)
