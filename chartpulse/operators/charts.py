@@ -11,6 +11,7 @@ Top-k results end in ``orderBy(...).limit(k)``, which plans as a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -228,24 +229,27 @@ def song_rank_movement(charts: DataFrame, chart: str = TOP200) -> DataFrame:
 def song_chart_lifetimes(charts: DataFrame, chart: str = TOP200) -> DataFrame:
     """Debut, peak, last date and chart days per (region, title, artist).
 
-    Rows are first reduced to one per song and date, so distinct dates are a
-    plain count in the second aggregate; one hash partitioning by song serves
-    both aggregates."""
-    daily = (filter_chart(charts, chart).repartition("region", "title", "artist")
-             .groupBy("region", "title", "artist", "date")
-             .agg(F.min("rank").alias("rank"), F.sum("streams").alias("streams")))
-    agg = daily.groupBy("region", "title", "artist").agg(
-        F.min("date").alias("first_date"),
-        F.min(F.struct("date", "rank")).alias("debut"),
-        F.min("rank").alias("peak_rank"),
-        F.min(F.struct("rank", "date")).alias("peak"),
-        F.max("date").alias("last_date"),
-        F.count(F.lit(1)).alias("chart_dates"),
-        F.sum("streams").cast("bigint").alias("total_streams"))
-    return agg.select("region", "title", "artist", "first_date",
-                      F.col("debut.rank").alias("debut_rank"), "peak_rank",
-                      F.col("peak.date").alias("peak_date"), "last_date", "chart_dates",
-                      "total_streams")
+    A song's rows of 64 days are first reduced to one, where a number has a bit
+    for each date.  All that is kept for a song has a fixed size: a date and a
+    rank stand in one number, so its smallest value is the first date with the
+    best rank of that date, or the best rank with its first date.  So tasks
+    combine the rows as they read them, and neither hold nor sort them all."""
+    song = ["region", "title", "artist"]
+    day, rank = F.unix_date("date"), F.col("rank").cast("decimal(20,0)")
+    by_day, by_rank = (F.lit(Decimal(2 ** bits)) for bits in (64, 32))
+    spans = (filter_chart(charts, chart).groupBy(*song, F.shiftright(day, 6).alias("span")).agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.min("rank").alias("peak_rank"),
+        F.min(day.cast("decimal(10,0)") * by_day + rank).alias("debut"),
+        F.min(rank * by_rank + day.cast("decimal(10,0)")).alias("peak"),
+        F.bit_or(F.expr("shiftleft(1L, unix_date(date) & 63)")).alias("dates"), F.sum("streams").alias("streams")))
+    agg = spans.groupBy(*song).agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"), F.min("peak_rank").alias("peak_rank"),
+        F.min("debut").alias("debut"), F.min("peak").alias("peak"),
+        F.coalesce(F.sum(F.bit_count("dates")), F.lit(0)).alias("chart_dates"), F.sum("streams").cast("bigint").alias("total_streams"))
+    debut_rank = F.col("debut") - F.unix_date("first_date").cast("decimal(10,0)") * by_day
+    peak_day = F.col("peak") - F.col("peak_rank").cast("decimal(20,0)") * by_rank
+    return agg.select(*song, "first_date", debut_rank.try_cast("bigint").alias("debut_rank"), "peak_rank",
+                      F.date_from_unix_date(peak_day.cast("int")).alias("peak_date"), "last_date", "chart_dates", "total_streams")
 
 
 def number_one_streaks(charts: DataFrame, chart: str = TOP200) -> DataFrame:

@@ -194,6 +194,21 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
         assert results[0] == results[1] == results[2], op.__name__
 
 
+def test_song_lifetimes_combine_rows_before_they_move(spark, capsys):
+    # Made-up rows: repeated dates, dates before 1970 and over 64 days apart, and ranks beyond any chart.
+    far = 1 << 40
+    rows = [("A", rank, d(day), artist, "US", "top200", streams, "u") for rank, day, artist, streams in [
+        (far, "1969-12-30", "X", 5), (far + 1, "1969-12-30", "X", None), (7, "1970-01-02", "X", 1), (7, "1970-06-01", "X", 1),
+        (9, "1970-06-02", "X", 1), (3, "2021-01-01", None, None)]]
+    out = ops.song_chart_lifetimes(spark.createDataFrame(rows, schemas.CHART_ENTRIES))
+    assert sorted(map(tuple, out.collect()), key=repr) == [
+        ("US", "A", "X", d("1969-12-30"), far, 7, d("1970-01-02"), d("1970-06-02"), 4, 8),
+        ("US", "A", None, d("2021-01-01"), 3, 3, d("2021-01-01"), d("2021-01-01"), 1, None)]
+    out.explain()
+    plan = capsys.readouterr().out
+    assert "SortAggregate" not in plan and plan.count("partial_") >= 2 and "REPARTITION" not in plan
+
+
 def test_slice_without_stream_filter_is_a_superset(spark, odd_dir):
     from collections import Counter
     strict = Counter(map(tuple, plans.chart_slice(spark, odd_dir).collect()))
