@@ -207,13 +207,17 @@ def _region_dates(songs: DataFrame) -> DataFrame:
 def song_rank_movement(charts: DataFrame, chart: str = TOP200) -> DataFrame:
     """Each song's rank against its rank on the region's previous chart date.
 
-    The rows are hash-partitioned once by song; that partitioning serves both
-    the per-date aggregate and the per-song window (a song has one row per
-    chart date, so aggregating before the shuffle would save nothing)."""
+    The rows are sorted once, by song, date and rank: the first row of a date
+    has the song's best rank there, and the same order gives the date before.
+    So a task holds its rows once, in a sort that can spill, and no tables of
+    groups beside them (a song has about one row per chart date, so there is
+    little to combine)."""
     top = filter_chart(charts, chart)
-    songs = (top.repartition("region", "title", "artist")
-             .groupBy("region", "date", "title", "artist").agg(F.min("rank").alias("rank")))
-    w = Window.partitionBy("region", "title", "artist").orderBy("date")
+    song = Window.partitionBy("region", "title", "artist")
+    last = F.lag("date").over(song.orderBy("date", F.col("rank").asc_nulls_last()))
+    songs = (top.select("region", "date", "title", "artist", "rank", last.alias("last_date"))
+             .filter(F.col("last_date").isNull() | (F.col("last_date") != F.col("date"))).drop("last_date"))
+    w = song.orderBy("date")
     seen = (songs.withColumn("seen_date", F.lag("date").over(w))
             .withColumn("seen_rank", F.lag("rank").over(w)))
     on_prev = F.col("seen_date") == F.col("prev_date")

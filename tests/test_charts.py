@@ -209,6 +209,22 @@ def test_song_lifetimes_combine_rows_before_they_move(spark, capsys):
     assert "SortAggregate" not in plan and plan.count("partial_") >= 2 and "REPARTITION" not in plan
 
 
+def test_song_movement_sorts_rows_once_and_groups_none(spark, capsys):
+    # Made-up rows: repeated dates with several ranks, a null artist, and a date on which only another song charted.
+    rows = [(title, rank, d(day), artist, "US", "top200", 1, "u") for title, rank, day, artist in [
+        ("A", 5, "2021-01-01", "X"), ("A", 3, "2021-01-01", "X"), ("A", 9, "2021-01-02", "X"), ("A", 4, "2021-01-02", "X"),
+        ("A", 4, "2021-01-02", "X"), ("B", 1, "2021-01-03", None), ("A", 2, "2021-01-04", "X"), ("B", 7, "2021-01-04", None)]]
+    out = ops.song_rank_movement(spark.createDataFrame(rows, schemas.CHART_ENTRIES))
+    out.explain()
+    plan = capsys.readouterr().out
+    assert "min(rank" not in plan and len([line for line in plan.splitlines() if "Sort [region" in line and "title" in line]) == 1
+    first, second, third, fourth = (d(f"2021-01-0{i}") for i in range(1, 5))
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted([
+        ("US", first, "A", "X", 3, None, None, None, "new"), ("US", second, "A", "X", 4, first, 3, -1, "stay"),
+        ("US", third, "B", None, 1, second, None, None, "new"), ("US", fourth, "A", "X", 2, third, None, None, "re-entry"),
+        ("US", fourth, "B", None, 7, third, 1, -6, "stay")], key=repr)
+
+
 def test_slice_without_stream_filter_is_a_superset(spark, odd_dir):
     from collections import Counter
     strict = Counter(map(tuple, plans.chart_slice(spark, odd_dir).collect()))
